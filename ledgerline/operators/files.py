@@ -28,9 +28,11 @@ def names(landing: DataFrame) -> DataFrame:
     )
 
 
-def fingerprints(landing: DataFrame) -> DataFrame:
-    """SHA-256 (lower-case hex) and byte size of every arrival, with name and origin."""
+def fingerprints(landing: DataFrame, with_utf8: bool = False) -> DataFrame:
+    """SHA-256 (lower-case hex) and byte size of every arrival, with name and
+    origin; optionally whether the bytes are valid UTF-8 (same single scan)."""
     name = base_name(F.col("path"))
+    extra = [is_utf8(F.col("content")).alias("utf8_ok")] if with_utf8 else []
     return landing.select(
         "path",
         "modification_time",
@@ -38,6 +40,7 @@ def fingerprints(landing: DataFrame) -> DataFrame:
         origin_from_name(name).alias("origem"),
         F.sha2(F.col("content"), 256).alias("sha256"),
         F.octet_length(F.col("content")).cast("bigint").alias("size_bytes"),
+        *extra,
     )
 
 
@@ -98,6 +101,7 @@ def file_decisions(fp: DataFrame, ledger: DataFrame) -> DataFrame:
         .when(F.col("_ledger_file_id").isNotNull(), F.lit(DECISION_RESUME))
         .otherwise(F.lit(DECISION_NEW))
     )
+    extra = ["utf8_ok"] if "utf8_ok" in fp.columns else []
     return joined.select(
         "path",
         "modification_time",
@@ -107,6 +111,7 @@ def file_decisions(fp: DataFrame, ledger: DataFrame) -> DataFrame:
         "original_name",
         "origem",
         "size_bytes",
+        *extra,
     )
 
 
@@ -114,7 +119,9 @@ def processed_arrivals(decisions: DataFrame) -> DataFrame:
     """The arrivals a load processes: per content whose decision is new or resume,
     its first such arrival (exact copies of one landing row collapse to one)."""
     todo = decisions.where(F.col("decisao").isin(DECISION_NEW, DECISION_RESUME))
-    pick = F.min(F.struct("modification_time", "path", "file_id", "decisao", "original_name", "origem", "size_bytes"))
+    fields = ["modification_time", "path", "file_id", "decisao", "original_name", "origem", "size_bytes"]
+    fields += ["utf8_ok"] if "utf8_ok" in decisions.columns else []
+    pick = F.min(F.struct(*fields))
     return todo.groupBy("sha256").agg(pick.alias("_a")).select("sha256", "_a.*")
 
 
@@ -162,3 +169,48 @@ def archive_paths(processed: DataFrame, ingest_date: Column = None,
     return processed.select(
         "sha256", "original_name", "origem", key.alias("archive_key"),
     ).withColumn("bronze_uri", F.concat(F.lit(f"s3://{bucket}/"), F.col("archive_key")))
+
+
+# DuckDB statements over the landing and ledger tables stating what the file
+# operators return; the tests compare the DataFrame results with them.
+_NAME_SQL = "regexp_extract(path, '[^/]*$')"
+_ORIGIN_SQL = (
+    f"CASE WHEN strpos({_NAME_SQL}, '_') > 0 THEN split_part({_NAME_SQL}, '_', 2) ELSE 'DESCONHECIDA' END"
+)
+ORIGIN_FROM_NAME_SQL = (
+    f"SELECT path, modification_time, {_NAME_SQL} AS original_name, {_ORIGIN_SQL} AS origem FROM landing_files"
+)
+FILE_FINGERPRINTS_SQL = (
+    f"SELECT path, modification_time, {_NAME_SQL} AS original_name, {_ORIGIN_SQL} AS origem, "
+    "sha256(content) AS sha256, CAST(octet_length(content) AS BIGINT) AS size_bytes FROM landing_files"
+)
+FIRST_ARRIVAL_PER_CONTENT_SQL = f"""
+WITH fp AS ({FILE_FINGERPRINTS_SQL})
+SELECT sha256, arg_min(path, (modification_time, path)) AS path,
+       min(modification_time) AS modification_time,
+       arg_min(original_name, (modification_time, path)) AS original_name,
+       arg_min(origem, (modification_time, path)) AS origem,
+       COUNT(*) AS chegadas
+FROM fp GROUP BY sha256
+"""
+_DERIVED_ID_SQL = """(WITH h AS (SELECT sha256('ledgerline-file:' || fp.sha256) AS x)
+  SELECT substr(x, 1, 8) || '-' || substr(x, 9, 4) || '-5' || substr(x, 14, 3) || '-' || substr(x, 17, 4)
+         || '-' || substr(x, 21, 12) FROM h)"""
+FILE_DEDUP_SQL = f"""
+WITH fp AS ({FILE_FINGERPRINTS_SQL}),
+     lg AS (SELECT sha256, bool_or(status = 'concluido') AS done,
+                   arg_min(file_id, (received_at, file_id)) AS file_id FROM file_ledger GROUP BY sha256)
+SELECT fp.path, fp.modification_time, fp.sha256,
+       CASE WHEN COALESCE(lg.done, FALSE) OR EXISTS (
+                 SELECT 1 FROM fp e WHERE e.sha256 = fp.sha256
+                   AND (e.modification_time, e.path) < (fp.modification_time, fp.path)) THEN 'duplicado'
+            WHEN lg.file_id IS NOT NULL THEN 'retomado' ELSE 'novo' END AS decisao,
+       COALESCE(lg.file_id, {_DERIVED_ID_SQL}) AS file_id
+FROM fp LEFT JOIN lg ON lg.sha256 = fp.sha256
+"""
+LEDGER_LOOKUP_BY_HASH_SQL = f"""
+WITH fp AS ({FILE_FINGERPRINTS_SQL})
+SELECT l.sha256, l.file_id, l.original_name, l.origem, l.status,
+       l.linhas_total, l.linhas_validas, l.linhas_rejeitadas
+FROM file_ledger l WHERE l.sha256 IN (SELECT sha256 FROM fp)
+"""

@@ -133,3 +133,69 @@ def mart_reconciliation(facts: DataFrame) -> DataFrame:
         "confere",
         (F.col("faturamento") == F.col("kpi_faturamento")) & (F.col("quantidade_vendas") == F.col("kpi_quantidade")),
     )
+
+
+# DuckDB statements over the stored tables stating what the marts return; the
+# tests compare the DataFrame results with them.  The ticket is computed in
+# integer cents (half-up) because DuckDB divides decimals in floating point.
+_TICKET_SQL = (
+    "CAST(CASE WHEN COUNT(*) = 0 THEN 0 ELSE "
+    "((2 * CAST(SUM(valor_total) * 100 AS HUGEINT) + COUNT(*)) // (2 * COUNT(*))) * 0.01 END "
+    "AS DECIMAL(14,2))"
+)
+_MEASURES_SQL = (
+    "CAST(SUM(valor_total) AS DECIMAL(16,2)) AS faturamento, COUNT(*) AS quantidade_vendas, "
+    + _TICKET_SQL + " AS ticket_medio"
+)
+
+KPIS_SQL = (
+    "SELECT 1 AS id, CAST(COALESCE(SUM(valor_total), 0) AS DECIMAL(16,2)) AS faturamento_total, "
+    "COUNT(*) AS quantidade_vendas, " + _TICKET_SQL + " AS ticket_medio FROM sale_facts"
+)
+SALES_BY_BRANCH_SQL = f"SELECT filial, {_MEASURES_SQL} FROM sale_facts GROUP BY filial"
+SALES_BY_CATEGORY_SQL = f"SELECT categoria, {_MEASURES_SQL} FROM sale_facts GROUP BY categoria"
+SALES_BY_PRODUCT_SQL = f"SELECT produto, categoria, {_MEASURES_SQL} FROM sale_facts GROUP BY produto, categoria"
+GOLD_REFRESH_SQL = f"""
+SELECT 'geral' AS mart, '' AS chave, CAST(NULL AS VARCHAR) AS categoria,
+       CAST(COALESCE(SUM(valor_total), 0) AS DECIMAL(16,2)) AS faturamento,
+       COUNT(*) AS quantidade_vendas, {_TICKET_SQL} AS ticket_medio
+FROM sale_facts
+UNION ALL
+SELECT 'filial', filial, NULL, {_MEASURES_SQL} FROM sale_facts GROUP BY filial
+UNION ALL
+SELECT 'categoria', categoria, NULL, {_MEASURES_SQL} FROM sale_facts GROUP BY categoria
+UNION ALL
+SELECT 'produto', produto, categoria, {_MEASURES_SQL} FROM sale_facts GROUP BY produto, categoria
+"""
+REVENUE_RANKINGS_SQL = """
+WITH m AS (
+  SELECT 'filial' AS mart, filial AS chave, CAST(SUM(valor_total) AS DECIMAL(16,2)) AS faturamento,
+         COUNT(*) AS quantidade_vendas FROM sale_facts GROUP BY filial
+  UNION ALL
+  SELECT 'categoria', categoria, CAST(SUM(valor_total) AS DECIMAL(16,2)), COUNT(*)
+  FROM sale_facts GROUP BY categoria
+  UNION ALL
+  SELECT 'produto', produto, CAST(SUM(valor_total) AS DECIMAL(16,2)), COUNT(*)
+  FROM sale_facts GROUP BY produto, categoria
+)
+SELECT mart, chave, faturamento, quantidade_vendas,
+       CAST(row_number() OVER (PARTITION BY mart ORDER BY faturamento DESC, chave) AS INTEGER) AS posicao
+FROM m
+"""
+MART_RECONCILIATION_SQL = """
+WITH k AS (SELECT CAST(COALESCE(SUM(valor_total), 0) AS DECIMAL(16,2)) AS f, COUNT(*) AS n FROM sale_facts),
+     m AS (
+  SELECT 'filial' AS mart, SUM(f) AS f, SUM(n) AS n FROM
+    (SELECT SUM(valor_total) f, COUNT(*) n FROM sale_facts GROUP BY filial)
+  UNION ALL
+  SELECT 'categoria', SUM(f), SUM(n) FROM (SELECT SUM(valor_total) f, COUNT(*) n FROM sale_facts GROUP BY categoria)
+  UNION ALL
+  SELECT 'produto', SUM(f), SUM(n) FROM
+    (SELECT SUM(valor_total) f, COUNT(*) n FROM sale_facts GROUP BY produto, categoria)
+)
+SELECT m.mart, CAST(COALESCE(m.f, 0) AS DECIMAL(18,2)) AS faturamento,
+       CAST(COALESCE(m.n, 0) AS BIGINT) AS quantidade_vendas,
+       k.f AS kpi_faturamento, k.n AS kpi_quantidade,
+       COALESCE(m.f, 0) = k.f AND COALESCE(m.n, 0) = k.n AS confere
+FROM m, k
+"""

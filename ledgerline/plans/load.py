@@ -27,7 +27,7 @@ from ledgerline.schemas import (
     STATUS_FAILED,
     STATUS_PROCESSING,
 )
-from ledgerline.sources.csv_records import is_utf8, parse_records
+from ledgerline.sources.csv_records import parse_records
 
 # Largest number of processed arrivals whose keys are broadcast to pick their
 # content out of the landing scan without shuffling the bytes.
@@ -96,11 +96,23 @@ class LoadPlan:
                              else F.current_timestamp())
 
         # Content is read once for hashing and the UTF-8 check; only metadata
-        # flows through the dedup joins.
-        fp = files.fingerprints(landing)
-        self.fingerprints = fp
+        # flows through the dedup joins.  The metadata is small and is cached,
+        # so the bytes are hashed once however many results use it.
+        fp = files.fingerprints(landing, with_utf8=True).persist()
+        self.fingerprints = fp.drop("utf8_ok")
         self.decisions = files.file_decisions(fp, ledger)
         self.processed = files.processed_arrivals(self.decisions)
+        self._classified = None
+
+    def use_staged(self, decisions: DataFrame = None, classified: DataFrame = None) -> "LoadPlan":
+        """Replace computed intermediates by copies already written, so later
+        results read them instead of recomputing from the landing bytes."""
+        if decisions is not None:
+            self.decisions = decisions
+            self.processed = files.processed_arrivals(decisions)
+        if classified is not None:
+            self._classified = classified
+        return self
 
     # -- files ---------------------------------------------------------------
 
@@ -116,10 +128,6 @@ class LoadPlan:
         # A path re-sent at the same instant with other bytes must not borrow them.
         return joined.where(F.sha2(F.col("content"), 256) == F.col("sha256"))
 
-    def utf8_status(self) -> DataFrame:
-        """Per processed content: whether its bytes are valid UTF-8."""
-        return self.processed_content().select("sha256", is_utf8(F.col("content")).alias("utf8_ok")).groupBy(
-            "sha256").agg(F.bool_and("utf8_ok").alias("utf8_ok"))
 
     def archive_paths(self) -> DataFrame:
         return files.archive_paths(self.processed, self.options.ingest_date, self.options.archive_bucket)
@@ -133,6 +141,8 @@ class LoadPlan:
 
     def classified(self) -> DataFrame:
         """Classified records of the processed arrivals, one row per (sha256, record)."""
+        if self._classified is not None:
+            return self._classified
         records = parse_records(
             self.processed_content(),
             keep=("sha256", "file_id", "origem", "path", "modification_time"),
@@ -168,8 +178,7 @@ class LoadPlan:
             F.count(F.lit(1)).alias("_total"),
             F.count_if(F.col("motivo").isNull()).alias("_valid"),
         )
-        base = self.processed.select("sha256", "file_id").join(self.utf8_status(), "sha256", "left")
-        out = base.join(counts, "sha256", "left")
+        out = self.processed.select("sha256", "file_id", "utf8_ok").join(counts, "sha256", "left")
         failed = ~F.coalesce(F.col("utf8_ok"), F.lit(True))
 
         def count(expr: Column) -> Column:
