@@ -17,3 +17,17 @@ def broadcast_if_small(df: DataFrame, max_rows: int = DEFAULT_BROADCAST_ROWS) ->
     if df.limit(max_rows + 1).count() <= max_rows:
         return F.broadcast(df)
     return df
+
+
+def spread_files(files: DataFrame, *keys: str) -> DataFrame:
+    """Spread a frame of whole files over the cluster before a per-file parse.
+
+    A landing table stored as a few large row groups is read by a few tasks;
+    when it has fewer partitions than the cluster has cores, hash-partition it
+    by ``keys`` so each file is parsed by one task but files run in parallel.
+    A scan that is already wide enough is left alone (no shuffle of bytes).
+    """
+    target = files.sparkSession.sparkContext.defaultParallelism
+    if files.rdd.getNumPartitions() >= target:
+        return files
+    return files.repartition(target, *keys)

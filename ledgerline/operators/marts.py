@@ -5,6 +5,8 @@ units); average ticket = revenue / count computed exactly and rounded half-up
 to cents once.
 """
 
+from decimal import Decimal
+
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -53,47 +55,40 @@ def gold(facts: DataFrame) -> DataFrame:
 
     The facts are scanned once: a partial aggregate by (branch, category,
     product) is shuffled, and the three marts and the overall row are rolled
-    up from that small aggregate with grouping sets.
+    up from that small aggregate with grouping sets.  A zero row keeps the
+    overall row present when there are no facts; the plan stays linear, so
+    nothing upstream is computed twice.
     """
     base = facts.groupBy("filial", "categoria", "produto").agg(
         F.sum("valor_total").alias("_rev"), F.count(F.lit(1)).alias("_n")
     )
     rolled = base.groupingSets(
-        [["filial"], ["categoria"], ["produto", "categoria"]],
+        [["filial"], ["categoria"], ["produto", "categoria"], []],
         "filial", "categoria", "produto",
     ).agg(
-        F.sum("_rev").cast(MONEY_REVENUE).alias("faturamento"),
-        F.sum("_n").alias("quantidade_vendas"),
+        F.sum("_rev").alias("_rev"),
+        F.sum("_n").alias("_n"),
         F.grouping_id().alias("_gid"),
     )
     # grouping_id bits, most significant first: filial, categoria, produto.
-    mart = (
-        F.when(F.col("_gid") == 3, F.lit("filial"))
-        .when(F.col("_gid") == 5, F.lit("categoria"))
-        .when(F.col("_gid") == 4, F.lit("produto"))
-    )
+    gid = F.col("_gid")
     marts = rolled.select(
-        mart.alias("mart"),
-        F.when(F.col("_gid") == 3, F.col("filial"))
-        .when(F.col("_gid") == 5, F.col("categoria"))
-        .otherwise(F.col("produto")).alias("chave"),
-        F.when(F.col("_gid") == 4, F.col("categoria")).alias("categoria"),
-        "faturamento",
-        F.col("quantidade_vendas").cast("bigint").alias("quantidade_vendas"),
+        F.when(gid == 3, F.lit("filial")).when(gid == 5, F.lit("categoria"))
+        .when(gid == 4, F.lit("produto")).otherwise(F.lit("geral")).alias("mart"),
+        F.when(gid == 3, F.col("filial")).when(gid == 5, F.col("categoria"))
+        .when(gid == 4, F.col("produto")).otherwise(F.lit("")).alias("chave"),
+        F.when(gid == 4, F.col("categoria")).alias("categoria"),
+        "_rev",
+        "_n",
     )
-    # A global aggregate always yields one row, even over no facts.
-    overall = base.agg(
-        F.coalesce(F.sum("_rev"), F.lit(0)).cast(MONEY_REVENUE).alias("faturamento"),
-        F.coalesce(F.sum("_n"), F.lit(0)).cast("bigint").alias("quantidade_vendas"),
-    ).select(
-        F.lit("geral").alias("mart"),
-        F.lit("").alias("chave"),
-        F.lit(None).cast("string").alias("categoria"),
-        "faturamento",
-        "quantidade_vendas",
+    zero = facts.sparkSession.createDataFrame(
+        [("geral", "", None, Decimal(0), 0)], "mart string, chave string, categoria string, _rev decimal(38,2), _n bigint"
+    )
+    total = marts.unionByName(zero).groupBy("mart", "chave", "categoria").agg(
+        F.sum("_rev").cast(MONEY_REVENUE).alias("faturamento"),
+        F.sum("_n").cast("bigint").alias("quantidade_vendas"),
     )
-    both = marts.unionByName(overall)
-    return both.withColumn("ticket_medio", ticket(F.col("faturamento"), F.col("quantidade_vendas")))
+    return total.withColumn("ticket_medio", ticket(F.col("faturamento"), F.col("quantidade_vendas")))
 
 
 def revenue_rankings(facts: DataFrame) -> DataFrame:

@@ -101,13 +101,22 @@ def classify(records: DataFrame, catalog: DataFrame, arrival_keys=("path", "modi
     (``c_*``), typed values (``t_*``), catalog columns, ``motivo`` and
     ``detalhe``.  In-file duplicates are found with a window per
     (arrival, origem, id); such a group never spans more than one file.
+    ``_copia`` marks a record identical to the previous one of its window
+    (an exact copy of a landing row read twice).
     """
     typed = with_catalog(_typed(records), catalog)
     ruled = typed.withColumn("_rule", _rule_reason())
     passing = F.col("_rule").isNull()
-    key_window = Window.partitionBy(*arrival_keys, "origem", "c_venda_id_origem")
-    first_valid = F.min(F.when(passing, F.col("linha_origem"))).over(key_window)
-    with_first = ruled.withColumn("linha_vencedora", F.when(passing, first_valid))
+    # One window spec (partition and order) serves both the first valid row of
+    # each key and the detection of exact copies of a record, so there is a
+    # single shuffle and a single sort.
+    by_key = Window.partitionBy(*arrival_keys, "origem", "c_venda_id_origem").orderBy("linha_origem")
+    whole = by_key.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+    first_valid = F.min(F.when(passing, F.col("linha_origem"))).over(whole)
+    with_first = ruled.withColumns({
+        "linha_vencedora": F.when(passing, first_valid),
+        "_copia": F.coalesce(F.lag("linha_origem").over(by_key) == F.col("linha_origem"), F.lit(False)),
+    })
     is_dup = passing & (F.col("linha_origem") > F.col("linha_vencedora"))
     return with_first.select(
         "*",

@@ -116,7 +116,6 @@ class Loader:
         plan = LoadPlan(self.landing, snap.ledger, snap.facts, self.catalog, options)
         self.reg_commit = self.wh.next_commit()
         decisions = self.wh.write_staging(plan.decisions, "decisions", self.reg_commit)
-        plan.fingerprints.unpersist()
         plan.use_staged(decisions=decisions)
         self.plan = plan
         return plan
@@ -149,8 +148,9 @@ class Loader:
         """Write facts, quarantine rows, closed ledger rows and outcomes; commit."""
         plan = self.plan
         k = self.load_commit
-        classified = self.wh.write_staging(plan.classified(), "classified", k)
-        plan.use_staged(classified=classified)
+        staged = self.wh.write_staging(plan.classified(), "classified", k)
+        plan.release()
+        plan.use_staged(classified=staged)
         now = F.lit(self.now).cast("timestamp")
 
         new_facts = plan.insert_if_absent().select(

@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 
 from ledgerline.functions.text import base_name, origin_from_name
 from ledgerline.operators import dedup, files, marts, validation
-from ledgerline.operators.joins import broadcast_if_small
+from ledgerline.operators.joins import broadcast_if_small, spread_files
 from ledgerline.schemas import (
     DECISION_DUPLICATE,
     LEDGER,
@@ -44,9 +44,19 @@ FACT_COLUMNS = [
 ]
 
 
+# Columns of the classified records that the load's results read.
+CLASSIFIED_COLUMNS = [
+    "sha256", "file_id", "origem", "path", "modification_time", "linha_origem",
+    "c_filial", "c_categoria", "c_produto", "c_venda_id_origem",
+    "t_data_venda", "t_quantidade", "t_valor_unitario", "t_valor_total",
+    "motivo", "detalhe", "linha_vencedora",
+]
+
+
 def all_records(landing: DataFrame) -> DataFrame:
     """Raw records of every landing arrival (no content dedup), with origin."""
-    return parse_records(landing).withColumn("origem", origin_from_name(base_name(F.col("path"))))
+    files = spread_files(landing, "path", "modification_time")
+    return parse_records(files).withColumn("origem", origin_from_name(base_name(F.col("path"))))
 
 
 def classify_all(landing: DataFrame, catalog: DataFrame) -> DataFrame:
@@ -88,6 +98,7 @@ class LoadPlan:
     def __init__(self, landing: DataFrame, ledger: DataFrame, facts: DataFrame,
                  catalog: DataFrame, options: LoadOptions = None):
         self.options = options or LoadOptions()
+        landing = spread_files(landing, "path", "modification_time")
         self.landing = landing
         self.ledger = ledger
         self.facts = facts
@@ -99,6 +110,7 @@ class LoadPlan:
         # flows through the dedup joins.  The metadata is small and is cached,
         # so the bytes are hashed once however many results use it.
         fp = files.fingerprints(landing, with_utf8=True).persist()
+        self._fp = fp
         self.fingerprints = fp.drop("utf8_ok")
         self.decisions = files.file_decisions(fp, ledger)
         self.processed = files.processed_arrivals(self.decisions)
@@ -148,18 +160,25 @@ class LoadPlan:
             keep=("sha256", "file_id", "origem", "path", "modification_time"),
         )
         classified = validation.classify(records, self.catalog, arrival_keys=("sha256",))
-        # Exact copies of one landing row yield identical records; drop them.
-        # The in-file window already clusters by (sha256, origem, id), so this
-        # needs no further shuffle.
-        return classified.dropDuplicates(["sha256", "origem", "c_venda_id_origem", "linha_origem"])
+        # Exact copies of one landing row yield identical records; keep one.
+        # Every result of the load reads these rows, so only the columns they
+        # need are kept (spilling to disk if needed) instead of parsing twice.
+        narrow = classified.where(~F.col("_copia")).select(*CLASSIFIED_COLUMNS, validation.reject_payload().alias("payload_raw"))
+        self._classified = narrow.persist()
+        return self._classified
+
+    def release(self) -> None:
+        """Drop the cached intermediates of this plan."""
+        self._fp.unpersist()
+        if self._classified is not None:
+            self._classified.unpersist()
 
     def valid_sales(self) -> DataFrame:
         return typed_valid(self.classified())
 
     def rejected_rows(self) -> DataFrame:
         c = self.classified().where(F.col("motivo").isNotNull())
-        return c.select("sha256", "linha_origem", "file_id",
-                        validation.reject_payload().alias("payload_raw"), "motivo", "detalhe")
+        return c.select("sha256", "linha_origem", "file_id", "payload_raw", "motivo", "detalhe")
 
     def _valid_with_drop_reason(self) -> DataFrame:
         return dedup.with_drop_reason(self.valid_sales(), self.facts)
