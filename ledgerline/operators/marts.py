@@ -50,18 +50,41 @@ def sales_by_product(facts: DataFrame) -> DataFrame:
     return _mart(facts, "produto", "categoria")
 
 
+def base_aggregate(facts: DataFrame) -> DataFrame:
+    """Revenue and sale count per (branch, category, product): the partial sums
+    every indicator rolls up from.  Facts are insert-only, so the base of new
+    facts can be added to a stored base exactly."""
+    return facts.groupBy("filial", "categoria", "produto").agg(
+        F.sum("valor_total").cast("decimal(38,2)").alias("_rev"), F.count(F.lit(1)).alias("_n")
+    )
+
+
+def merge_bases(*bases: DataFrame) -> DataFrame:
+    """Sum several base aggregates into one."""
+    out = bases[0]
+    for b in bases[1:]:
+        out = out.unionByName(b)
+    return out.groupBy("filial", "categoria", "produto").agg(
+        F.sum("_rev").cast("decimal(38,2)").alias("_rev"), F.sum("_n").cast("bigint").alias("_n")
+    )
+
+
 def gold(facts: DataFrame) -> DataFrame:
     """All four indicator tables in one long table (mart, chave, categoria, ...).
 
     The facts are scanned once: a partial aggregate by (branch, category,
     product) is shuffled, and the three marts and the overall row are rolled
-    up from that small aggregate with grouping sets.  A zero row keeps the
-    overall row present when there are no facts; the plan stays linear, so
-    nothing upstream is computed twice.
+    up from that small aggregate with grouping sets.
+    """
+    return gold_from_base(base_aggregate(facts))
+
+
+def gold_from_base(base: DataFrame) -> DataFrame:
+    """Roll the base aggregate up into the overall row and the three marts.
+
+    A zero row keeps the overall row present when there are no facts; the
+    plan stays linear, so nothing upstream is computed twice.
     """
-    base = facts.groupBy("filial", "categoria", "produto").agg(
-        F.sum("valor_total").alias("_rev"), F.count(F.lit(1)).alias("_n")
-    )
     rolled = base.groupingSets(
         [["filial"], ["categoria"], ["produto", "categoria"], []],
         "filial", "categoria", "produto",
@@ -81,7 +104,7 @@ def gold(facts: DataFrame) -> DataFrame:
         "_rev",
         "_n",
     )
-    zero = facts.sparkSession.createDataFrame(
+    zero = base.sparkSession.createDataFrame(
         [("geral", "", None, Decimal(0), 0)], "mart string, chave string, categoria string, _rev decimal(38,2), _n bigint"
     )
     total = marts.unionByName(zero).groupBy("mart", "chave", "categoria").agg(

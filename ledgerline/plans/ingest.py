@@ -174,10 +174,26 @@ class Loader:
 
     def refresh_gold(self, summaries_of: Optional[int] = None) -> DataFrame:
         """Recompute the indicator layer from one snapshot of the committed facts
-        and, after a load, publish that load's per-arrival summaries."""
-        snap = self.wh.snapshot()
-        k = self.wh.next_commit()
-        gold = self.wh.write_staging(marts.gold(snap.facts), "gold", k)
+        and, after a load, publish that load's per-arrival summaries.
+
+        The partial sums per (branch, category, product) are kept with each
+        refresh; the next refresh adds only the facts of loads committed since,
+        so its cost follows the new facts, not the whole table.
+        """
+        commits = self.wh.commits()
+        golds = self.wh.commits(kinds=["gold"])
+        k = (commits[-1] + 1) if commits else 1
+        previous = golds[-1] if golds else None
+        base_path = self.wh.path("gold_base", f"commit={previous}") if previous else None
+        if previous is not None and self.wh.exists(base_path):
+            loads = [c for c in self.wh.commits(kinds=["load"]) if c > previous]
+            new_facts = self.wh.read_parts("facts", FACTS, loads)
+            base = marts.merge_bases(self.spark.read.parquet(base_path), marts.base_aggregate(new_facts))
+        else:
+            base = marts.base_aggregate(self.wh.snapshot(commits).facts)
+        base = self.wh.write_staging(base, "gold_base", k)
+        self.wh.write_part(base, "gold_base", k)
+        gold = self.wh.write_staging(marts.gold_from_base(base), "gold", k)
         self.wh.write_part(gold, "gold", k)
         if summaries_of is not None:
             outcomes = self.wh.read_parts("outcomes", OUTCOMES, [summaries_of]).drop("commit")

@@ -129,6 +129,16 @@ class Warehouse:
             raise
         return df.where(F.col("commit").isin(*commits))
 
+    def exists(self, path: str) -> bool:
+        """Whether a written dataset is present at ``path`` (its _SUCCESS marker)."""
+        try:
+            self.spark.read.text(f"{path.rstrip('/')}/_SUCCESS").limit(1).collect()
+            return True
+        except AnalysisException as exc:
+            if "PATH_NOT_FOUND" in str(exc):
+                return False
+            raise
+
     def snapshot(self, commits: List[int] = None) -> Snapshot:
         """Ledger, facts and quarantine as of the committed numbers.
 
