@@ -94,6 +94,7 @@ class Loader:
         self.archive_bucket = archive_bucket
         self.archive_root = archive_root or warehouse.path("archive", archive_bucket)
         self.plan: Optional[LoadPlan] = None
+        self.archived: Optional[DataFrame] = None
         self.reg_commit: Optional[int] = None
         self.load_commit: Optional[int] = None
 
@@ -142,7 +143,8 @@ class Loader:
         plan = self.plan
         content = plan.processed_content().select("sha256", "content")
         written = write_archive(plan.archive_paths(), content, self.archive_root)
-        return self.wh.write_staging(written, "archive", self.load_commit)
+        self.archived = self.wh.write_staging(written, "archive", self.load_commit)
+        return self.archived
 
     def load(self) -> None:
         """Write facts, quarantine rows, closed ledger rows and outcomes; commit."""

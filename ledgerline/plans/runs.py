@@ -22,7 +22,8 @@ from ledgerline.sources.tables import TableFolder
 
 def work_root(spark: SparkSession) -> str:
     """A new folder for one job's warehouse, under the session's shared folder."""
-    base = spark.conf.get("spark.checkpoint.dir", None) or spark.conf.get("spark.sql.warehouse.dir")
+    base = (spark.sparkContext.getCheckpointDir() or spark.conf.get("spark.checkpoint.dir", None)
+            or spark.conf.get("spark.sql.warehouse.dir"))
     return f"{base.rstrip('/')}/ledgerline-{uuid.uuid4().hex}"
 
 
@@ -46,13 +47,13 @@ def ingest_summary(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def archive_raw_files(spark: SparkSession, folder: str) -> DataFrame:
-    """Archive each processed content and return the objects written."""
+    """Load every landing arrival and return the archive objects it wrote; the
+    load records each object's URI on its ledger row when it closes the file."""
     t = TableFolder(spark, folder)
     wh = new_warehouse(spark, folder)
     loader = Loader(wh, t.landing(), t.catalog())
-    loader.prepare()
-    loader.register()
-    return loader.archive()
+    loader.run()
+    return loader.archived
 
 
 def ingest_resume(spark: SparkSession, folder: str) -> DataFrame:
@@ -65,7 +66,10 @@ def ingest_resume(spark: SparkSession, folder: str) -> DataFrame:
     first.register()
     first.archive()
     Loader(wh, t.landing(), t.catalog()).run()
-    return wh.snapshot().ledger.select(*[f.name for f in LEDGER.fields if f.name != "flow_run_id"])
+    return wh.snapshot().ledger.select(
+        "sha256", "file_id", "original_name", "origem", "size_bytes", "received_at", "bronze_uri",
+        "status", "linhas_total", "linhas_validas", "linhas_rejeitadas",
+    )
 
 
 def gold_refresh(spark: SparkSession, folder: str) -> DataFrame:

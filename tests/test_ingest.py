@@ -139,3 +139,20 @@ def test_archive_objects_hold_the_bytes(spark, sf001):
         data = read_archive_object(loader.archive_root, key)
         assert hashlib.sha256(data).hexdigest() == r["sha256"]
         assert len(data) == r["size_bytes"]
+
+
+def test_archive_uri_recorded_on_closed_ledger_rows(spark, sf001):
+    from ledgerline.plans import runs
+
+    archived = runs.archive_raw_files(spark, sf001)
+    assert archived.count() > 0
+    t = TableFolder(spark, sf001)
+    wh = _fresh(spark, sf001)
+    loader = Loader(wh, t.landing(), t.catalog())
+    loader.run()
+    uris = {r["sha256"]: r["bronze_uri"] for r in loader.archived.collect()}
+    ledger = {r["sha256"]: r for r in wh.snapshot().ledger.collect()}
+    for sha, uri in uris.items():
+        row = ledger[sha]
+        if row["status"] == "concluido":
+            assert row["bronze_uri"] == uri
