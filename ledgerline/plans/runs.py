@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ledgerline.operators import marts
+from ledgerline.operators.joins import broadcast_if_small
 from ledgerline.plans.ingest import GOLD, OUTCOMES, SUMMARIES, Loader
 from ledgerline.plans.warehouse import Warehouse
 from ledgerline.schemas import LEDGER
@@ -89,7 +90,9 @@ def notice_ingest(spark: SparkSession, folder: str) -> DataFrame:
     """
     t = TableFolder(spark, folder)
     targets = notice_targets(arrival_events(t.notices()))
-    landing = t.landing().join(targets, "path", "left_semi")
+    # The notified paths are metadata; broadcast them (after a size check) so
+    # the landing bytes are filtered in place rather than shuffled.
+    landing = t.landing().join(broadcast_if_small(targets), "path", "left_semi")
     wh = new_warehouse(spark, folder)
     outcomes = Loader(wh, landing, t.catalog()).run().outcomes
     latest = outcomes.groupBy("path").agg(
