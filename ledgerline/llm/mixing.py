@@ -119,7 +119,7 @@ def document_mix(spark: SparkSession, folder: str) -> DataFrame:
     return taken_words(stored(word_counts(spark.read.parquet(f"{folder}/documents.parquet"))))
 
 
-def mixed_documents(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
+def mixed_documents(docs: DataFrame) -> DataFrame:
     """The documents as often as the mix takes them, from none to three times."""
     shares = (taken_words(stored(word_counts(docs))).groupBy(F.col("doc_id").alias("_id"))
               .agg(F.round(F.sum("taken") / F.greatest(F.sum("size"), F.lit(1))).cast("int").alias("_copies"))

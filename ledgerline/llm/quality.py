@@ -161,7 +161,7 @@ def document_quality(spark: SparkSession, folder: str) -> DataFrame:
     return score_quality(spark.read.parquet(f"{folder}/documents.parquet"))
 
 
-def keep_good(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
+def keep_good(docs: DataFrame) -> DataFrame:
     """The documents that pass the quality rules.
 
     The rules run beside the rows that they judge, so nothing is shuffled.

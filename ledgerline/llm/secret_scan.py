@@ -104,7 +104,7 @@ def document_secrets(spark: SparkSession, folder: str) -> DataFrame:
     return found.select("doc_id", *map(count, BASE_KINDS), F.sha2(_listed(base), 256).alias("base_sha256"), _listed(F.col("spans")).alias("spans"))
 
 
-def mask_secrets(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
+def mask_secrets(docs: DataFrame) -> DataFrame:
     """The documents with each secret replaced by its kind in brackets."""
     found = find_secrets(docs, scan_contents(docs))
     start = F.struct(F.lit(0).alias("at"), F.lit("").alias("out"))
