@@ -21,11 +21,9 @@ from ledgerline.llm.words import MIX, Words, blocks, whole_windows, window_hashe
 SHINGLE_WORDS = 5
 #: Two documents link when they share so many percent of their joint shingles.
 MIN_PERCENT = 80
-#: Documents at that limit miss each other in all buckets once in a billion pairs.
-BANDS, BAND_ROWS = 40, 4
-#: Similar documents agree in nine of ten sketch bits, give or take; so many always do,
-#: short of once in a billion pairs, while pairs with a common passage only don't.
-AGREEING_BITS = 121
+#: Documents just at that limit miss each other in all buckets once in two million pairs;
+#: those that share a quarter of their shingles meet once in eighty.
+BANDS, BAND_ROWS = 48, 6
 #: Members of a group that are held in memory together; larger groups are split.
 GROUP_MEMBERS = 200
 
@@ -56,20 +54,14 @@ def shingle_sets(texts: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
     return values[distinct], np.searchsorted(owner[distinct], np.arange(len(texts) + 1))
 
 
-def bucket_keys(values: np.ndarray, first: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """BANDS bucket keys for each non-empty set, and the sketch bits in three words.
-
-    A key joins the smallest hashes of BAND_ROWS orders; each smallest hash also gives a bit.
-    """
+def bucket_keys(values: np.ndarray, first: np.ndarray) -> np.ndarray:
+    """BANDS bucket keys for each non-empty set: each joins the smallest hashes of BAND_ROWS orders."""
     starts = first[:-1][np.diff(first) > 0]
     orders = np.random.default_rng(5).integers(0, 1 << 63, BANDS * BAND_ROWS, np.uint64) * np.uint64(2) + np.uint64(1)
     keys = np.zeros((len(starts), BANDS), np.uint64)
-    bits = np.zeros((len(starts), -(-len(orders) // 64)), np.uint64)
     for i, order in enumerate(orders if len(starts) else ()):
-        least = np.minimum.reduceat(values * order, starts)
-        keys[:, i % BANDS] = keys[:, i % BANDS] * np.uint64(MIX) + least + np.uint64(i)
-        bits[:, i // 64] |= (least >> np.uint64(20) & np.uint64(1)) << np.uint64(i % 64)
-    return keys.view(np.int64), bits.view(np.int64)
+        keys[:, i % BANDS] = keys[:, i % BANDS] * np.uint64(MIX) + np.minimum.reduceat(values * order, starts) + np.uint64(i)
+    return keys.view(np.int64)
 
 
 def _sketch(batches):
@@ -79,11 +71,10 @@ def _sketch(batches):
             sizes = np.diff(first)
             data = memoryview(values).cast("B") if len(values) else b""
             digests = [xxhash.xxh3_128_digest(data[8 * a:8 * b]) if b > a else None for a, b in zip(first[:-1].tolist(), first[1:].tolist())]
-            keys, bits = map(iter, bucket_keys(values, first))
+            keys = iter(bucket_keys(values, first))
             yield pa.RecordBatch.from_pydict({
                 "doc_id": batch.column("doc_id").slice(row, len(texts)), "n_shingles": sizes, "digest": pa.array(digests, pa.binary()),
-                "keys": pa.array([next(keys) if n else None for n in sizes.tolist()], pa.list_(pa.int64())),
-                "bits": pa.array([next(bits) if n else None for n in sizes.tolist()], pa.list_(pa.int64()))})
+                "keys": pa.array([next(keys) if n else None for n in sizes.tolist()], pa.list_(pa.int64()))})
 
 
 def _sets(wanted):
@@ -152,7 +143,7 @@ def similar_groups(docs: DataFrame) -> DataFrame:
     a text that is null or has no words links with nothing.
     """
     texts = docs.select("doc_id", "text")
-    sketches = stored(texts.mapInArrow(_sketch, "doc_id bigint, n_shingles bigint, digest binary, keys array<bigint>, bits array<bigint>"))
+    sketches = stored(texts.mapInArrow(_sketch, "doc_id bigint, n_shingles bigint, digest binary, keys array<bigint>"))
     # Documents with equal sets link; the first stands for all.
     first = sketches.where("digest is not null").groupBy("digest").agg(F.min("doc_id").alias("first_id"))
     distinct = (sketches.join(first, "digest").where("doc_id = first_id").select("doc_id", F.explode("keys").alias("key")))
@@ -173,11 +164,8 @@ def similar_groups(docs: DataFrame) -> DataFrame:
     named = (met.select("key", "doc_id").join(groups.withColumnRenamed("node", "doc_id"), "doc_id", "left")
              .select("key", "doc_id", F.coalesce("component", "doc_id").alias("grp")))
     mixed = named.groupBy(F.col("key").alias("_key")).agg(F.min("grp").alias("_low"), F.max("grp").alias("_high")).where("_low < _high")
-    open_keys = stored(named.join(mixed, F.col("key") == F.col("_key")).join(sketches.select("doc_id", "bits"), "doc_id")
-                       .select("key", "doc_id", "grp", "bits"))
-    differing = sum(F.bit_count(F.col("bits")[i].bitwiseXOR(F.col("_bits")[i])) for i in range(3))
-    queries = stored(open_keys.join(open_keys.select("key", F.col("grp").alias("_grp"), F.col("bits").alias("_bits")), "key")
-                     .where((F.col("_grp") < F.col("grp")) & (differing <= BANDS * BAND_ROWS - AGREEING_BITS))
+    open_keys = stored(named.join(mixed, F.col("key") == F.col("_key")).select("key", "doc_id", "grp"))
+    queries = stored(open_keys.join(open_keys.select("key", F.col("grp").alias("_grp")).distinct(), "key").where("_grp < grp")
                      .select(F.col("_grp").alias("grp"), "doc_id").distinct())
     wanted = queries.select("grp").distinct()
     members = (groups.select(F.col("component").alias("grp"), F.col("node").alias("doc_id")).join(wanted, "grp", "left_semi")
