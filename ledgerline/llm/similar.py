@@ -1,10 +1,9 @@
 """Join documents whose sets of word shingles are alike, through a token-group matrix.
 
-Sketches find, for nearly every document with near copies, one that stands for
-them: its leader.  Verified links to leaders form groups of similar documents.
-What may still link is a document with a group that it has met in a sketch bucket.
-For these the matrix holds each group's token union: a group is opened, and its
-members compared, only if the document shares enough tokens with the union.
+Documents that share a sketch bucket may be alike.  Verified links with buckets'
+leaders partition them into groups of similar documents.  The matrix holds each
+group's token union: a document that meets a group in a bucket opens it, and is
+compared with its members, only if it shares enough tokens with the union.
 """
 
 import numpy as np
@@ -136,6 +135,38 @@ def _compare(members: DataFrame, queries: DataFrame, sets: DataFrame) -> DataFra
             .select("grp", "part", "query", "doc_id", "shingles").mapInArrow(_open_groups, "a bigint, b bigint"))
 
 
+def _members(groups: DataFrame, queries: DataFrame) -> DataFrame:
+    """grp and doc_id of all members of the groups in ``queries``; ``groups`` lacks each group's first document."""
+    wanted = queries.select("grp").distinct()
+    return (groups.select(F.col("component").alias("grp"), F.col("node").alias("doc_id")).join(wanted, "grp", "left_semi")
+            .union(wanted.select("grp", F.col("grp").alias("doc_id"))))
+
+
+def _in_groups(met: DataFrame, groups: DataFrame | None) -> DataFrame:
+    """``met`` (key, doc_id) with each document's group, at first itself."""
+    if groups is None:
+        return met.withColumn("grp", F.col("doc_id"))
+    return (met.join(groups.withColumnRenamed("node", "doc_id"), "doc_id", "left")
+            .select("key", "doc_id", F.coalesce("component", "doc_id").alias("grp")))
+
+
+def _closest_groups(named: DataFrame) -> DataFrame:
+    """For each document the group, other than its own, that most often leads a bucket that it is in."""
+    first = lambda group: F.max(F.struct("count", (-F.col(group)).alias("id"))).alias("top")
+    top = (named.groupBy("key", "grp").count().groupBy(F.col("key").alias("_key")).agg(first("grp"))
+           .select("_key", (-F.col("top.id")).alias("_grp")))
+    return (named.join(top, F.col("key") == F.col("_key")).where("grp <> _grp").groupBy("doc_id", "_grp").count()
+            .groupBy("doc_id").agg(first("_grp")).select((-F.col("top.id")).alias("grp"), "doc_id"))
+
+
+def _other_groups(named: DataFrame) -> DataFrame:
+    """Every pair of a document and an earlier group that meet in a bucket."""
+    mixed = named.groupBy(F.col("key").alias("_key")).agg(F.min("grp").alias("_low"), F.max("grp").alias("_high")).where("_low < _high")
+    left = stored(named.join(mixed, F.col("key") == F.col("_key")).select("key", "doc_id", "grp"))
+    return (left.join(left.select("key", F.col("grp").alias("_grp")).distinct(), "key").where("_grp < grp")
+            .select(F.col("_grp").alias("grp"), "doc_id").distinct())
+
+
 def similar_groups(docs: DataFrame) -> DataFrame:
     """doc_id, n_shingles and component_id for ``docs`` (doc_id, text).
 
@@ -146,33 +177,22 @@ def similar_groups(docs: DataFrame) -> DataFrame:
     sketches = stored(texts.mapInArrow(_sketch, "doc_id bigint, n_shingles bigint, digest binary, keys array<bigint>"))
     # Documents with equal sets link; the first stands for all.
     first = sketches.where("digest is not null").groupBy("digest").agg(F.min("doc_id").alias("first_id"))
-    distinct = (sketches.join(first, "digest").where("doc_id = first_id").select("doc_id", F.explode("keys").alias("key")))
-    shared = distinct.groupBy(F.col("key").alias("_key")).agg(F.min("doc_id").alias("leader"), F.count("*").alias("_n")).where("_n > 1").drop("_n")
-    met = stored(distinct.join(shared, F.col("key") == F.col("_key")).select("key", "doc_id", "leader"))
-
-    sent = bit_map(met.select(place(F.col("doc_id"))))
-    sets = stored(texts.withColumn("place", place(F.col("doc_id"))).mapInArrow(_sets(sent), "doc_id bigint, shingles binary"))
-
-    # Each document is compared with the leader that it meets most often.
-    closest = (met.where("doc_id <> leader").groupBy("doc_id", "leader").count()
-               .groupBy("doc_id").agg(F.max(F.struct("count", "leader")).alias("best")).select(F.col("best.leader").alias("grp"), "doc_id"))
-    closest = stored(closest)
-    to_leader = _compare(closest.select("grp", F.col("grp").alias("doc_id")).distinct(), closest, sets)
-    to_leader = stored(to_leader)
-    groups = components(to_leader)
-
-    named = (met.select("key", "doc_id").join(groups.withColumnRenamed("node", "doc_id"), "doc_id", "left")
-             .select("key", "doc_id", F.coalesce("component", "doc_id").alias("grp")))
-    mixed = named.groupBy(F.col("key").alias("_key")).agg(F.min("grp").alias("_low"), F.max("grp").alias("_high")).where("_low < _high")
-    open_keys = stored(named.join(mixed, F.col("key") == F.col("_key")).select("key", "doc_id", "grp"))
-    queries = stored(open_keys.join(open_keys.select("key", F.col("grp").alias("_grp")).distinct(), "key").where("_grp < grp")
-                     .select(F.col("_grp").alias("grp"), "doc_id").distinct())
-    wanted = queries.select("grp").distinct()
-    members = (groups.select(F.col("component").alias("grp"), F.col("node").alias("doc_id")).join(wanted, "grp", "left_semi")
-               .union(wanted.select("grp", F.col("grp").alias("doc_id"))))
-    links = to_leader.union(_compare(members, queries, sets))
-    found = components(links)
-    return (sketches.join(first, "digest", "left").join(found, F.col("first_id") == F.col("node"), "left")
+    distinct = sketches.join(first, "digest").where("doc_id = first_id").select("doc_id", F.explode("keys").alias("key"))
+    shared = distinct.groupBy(F.col("key").alias("_key")).agg(F.count("*").alias("_n")).where("_n > 1")
+    met = stored(distinct.join(shared, F.col("key") == F.col("_key")).select("key", "doc_id"))
+    wanted = bit_map(met.select(place(F.col("doc_id"))))
+    sets = stored(texts.withColumn("place", place(F.col("doc_id"))).mapInArrow(_sets(wanted), "doc_id bigint, shingles binary"))
+
+    # Most links are found by comparing each document with one group: first with a
+    # leader, then with the group around it.  What is left is compared in full.
+    links = groups = None
+    for choose in (_closest_groups, _closest_groups, _other_groups):
+        queries = stored(choose(_in_groups(met, groups)))
+        members = _members(groups, queries) if groups else queries.select("grp", F.col("grp").alias("doc_id")).distinct()
+        found = stored(_compare(members, queries, sets))
+        links = links.union(found) if links else found
+        groups = components(links)
+    return (sketches.join(first, "digest", "left").join(groups, F.col("first_id") == F.col("node"), "left")
             .select("doc_id", "n_shingles", F.coalesce("component", "first_id", "doc_id").alias("component_id")))
 
 
