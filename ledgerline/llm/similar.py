@@ -188,9 +188,9 @@ def similar_groups(docs: DataFrame) -> DataFrame:
     links = groups = None
     for choose in (_closest_groups, _closest_groups, _other_groups):
         queries = stored(choose(_in_groups(met, groups)))
-        members = _members(groups, queries) if groups else queries.select("grp", F.col("grp").alias("doc_id")).distinct()
+        members = _members(groups, queries) if groups is not None else queries.select("grp", F.col("grp").alias("doc_id")).distinct()
         found = stored(_compare(members, queries, sets))
-        links = links.union(found) if links else found
+        links = found if links is None else links.union(found)
         groups = components(links)
     return (sketches.join(first, "digest", "left").join(groups, F.col("first_id") == F.col("node"), "left")
             .select("doc_id", "n_shingles", F.coalesce("component", "first_id", "doc_id").alias("component_id")))
