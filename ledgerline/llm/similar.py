@@ -107,64 +107,64 @@ def _shared(x: np.ndarray, y: np.ndarray) -> int:
 
 
 def _open_groups(batches):
-    """Links of queries with members; rows come by group, its members before its queries."""
+    """Links of queries with members of other components, one for each; rows come by group, members before queries."""
     group, members, union = None, [], None
     for batch in batches:
         links = []
-        for key, part, query, doc, data in zip(*(batch.column(c).to_pylist() for c in ("grp", "part", "query", "doc_id", "shingles"))):
+        for key, part, query, doc, component, data in zip(*(c.to_pylist() for c in batch.columns)):
             if (key, part) != group:
                 group, members, union = (key, part), [], None
             tokens = np.frombuffer(data, np.uint64)
             if not query:
-                members.append((doc, tokens))
+                members.append((doc, component, tokens))
                 continue
             if union is None:
-                union = np.unique(np.concatenate([t for _, t in members])) if members else tokens[:0]
-            if 100 * _shared(tokens, union) >= MIN_PERCENT * len(tokens):
-                links += next(([(doc, other)] for other, t in members if similar(tokens, t)), [])
+                union = np.unique(np.concatenate([t for *_, t in members])) if members else tokens[:0]
+            if 100 * _shared(tokens, union) < MIN_PERCENT * len(tokens):
+                continue
+            linked = {component}
+            for other, its_component, t in members:
+                if its_component not in linked and similar(tokens, t):
+                    links.append((doc, other))
+                    linked.add(its_component)
         yield pa.RecordBatch.from_pydict({"a": pa.array([a for a, _ in links], pa.int64()), "b": pa.array([b for _, b in links], pa.int64())})
 
 
-def _compare(members: DataFrame, queries: DataFrame, sets: DataFrame) -> DataFrame:
-    """Links between ``queries`` (grp, doc_id) and ``members`` (grp, doc_id) of the same group."""
+def _compare(filed: DataFrame, queries: DataFrame, sets: DataFrame) -> DataFrame:
+    """Links of ``queries`` (grp, doc_id) with the documents that are ``filed`` (doc_id, component, grp) in that group."""
+    members = filed.join(queries.select("grp").distinct(), "grp", "left_semi")
     parts = members.groupBy("grp").agg(F.ceil(F.count("*") / GROUP_MEMBERS).alias("parts"))
     members = members.join(parts, "grp").select("grp", F.pmod(F.xxhash64("doc_id"), "parts").alias("part"), F.lit(False).alias("query"), "doc_id")
     queries = queries.join(parts, "grp").select(
         "grp", F.explode(F.sequence(F.lit(0).cast("bigint"), F.col("parts") - 1)).alias("part"), F.lit(True).alias("query"), "doc_id")
-    return (members.union(queries).join(sets, "doc_id").repartition("grp", "part").sortWithinPartitions("grp", "part", "query")
-            .select("grp", "part", "query", "doc_id", "shingles").mapInArrow(_open_groups, "a bigint, b bigint"))
-
-
-def _members(groups: DataFrame, queries: DataFrame) -> DataFrame:
-    """grp and doc_id of all members of the groups in ``queries``; ``groups`` lacks each group's first document."""
-    wanted = queries.select("grp").distinct()
-    return (groups.select(F.col("component").alias("grp"), F.col("node").alias("doc_id")).join(wanted, "grp", "left_semi")
-            .union(wanted.select("grp", F.col("grp").alias("doc_id"))))
+    return (members.union(queries).join(sets, "doc_id").join(filed.select("doc_id", "component"), "doc_id")
+            .repartition("grp", "part").sortWithinPartitions("grp", "part", "query")
+            .select("grp", "part", "query", "doc_id", "component", "shingles").mapInArrow(_open_groups, "a bigint, b bigint"))
 
 
-def _in_groups(met: DataFrame, groups: DataFrame | None) -> DataFrame:
-    """``met`` (key, doc_id) with each document's group, at first itself."""
-    if groups is None:
-        return met.withColumn("grp", F.col("doc_id"))
-    return (met.join(groups.withColumnRenamed("node", "doc_id"), "doc_id", "left")
-            .select("key", "doc_id", F.coalesce("component", "doc_id").alias("grp")))
+def _file(ids: DataFrame, groups: DataFrame, closest: DataFrame) -> DataFrame:
+    """doc_id, component and grp: a document is filed with its component or, if it
+    has no link to a smaller id, with the group that is ``closest`` (grp, doc_id) to it."""
+    return stored(ids.join(groups.withColumnRenamed("node", "doc_id"), "doc_id", "left").join(closest, "doc_id", "left")
+                  .select("doc_id", F.coalesce("component", "doc_id").alias("component"), F.coalesce("component", "grp", "doc_id").alias("grp")))
 
 
-def _closest_groups(named: DataFrame) -> DataFrame:
-    """For each document the group, other than its own, that most often leads a bucket that it is in."""
+def _closest_groups(met: DataFrame, filed: DataFrame) -> DataFrame:
+    """For each document the component, other than its own, that most often leads a bucket that it is in."""
+    named = met.join(filed.select("doc_id", "component"), "doc_id")
     first = lambda group: F.max(F.struct("count", (-F.col(group)).alias("id"))).alias("top")
-    top = (named.groupBy("key", "grp").count().groupBy(F.col("key").alias("_key")).agg(first("grp"))
+    top = (named.groupBy("key", "component").count().groupBy(F.col("key").alias("_key")).agg(first("component"))
            .select("_key", (-F.col("top.id")).alias("_grp")))
-    return (named.join(top, F.col("key") == F.col("_key")).where("grp <> _grp").groupBy("doc_id", "_grp").count()
-            .groupBy("doc_id").agg(first("_grp")).select((-F.col("top.id")).alias("grp"), "doc_id"))
+    return stored(named.join(top, F.col("key") == F.col("_key")).where("component <> _grp").groupBy("doc_id", "_grp").count()
+                  .groupBy("doc_id").agg(first("_grp")).select((-F.col("top.id")).alias("grp"), "doc_id"))
 
 
-def _other_groups(named: DataFrame) -> DataFrame:
-    """Every pair of a document and an earlier group that meet in a bucket."""
-    mixed = named.groupBy(F.col("key").alias("_key")).agg(F.min("grp").alias("_low"), F.max("grp").alias("_high")).where("_low < _high")
-    left = stored(named.join(mixed, F.col("key") == F.col("_key")).select("key", "doc_id", "grp"))
-    return (left.join(left.select("key", F.col("grp").alias("_grp")).distinct(), "key").where("_grp < grp")
-            .select(F.col("_grp").alias("grp"), "doc_id").distinct())
+def _other_groups(met: DataFrame, filed: DataFrame) -> DataFrame:
+    """Every document with every group in which it has met an earlier component."""
+    named = met.join(filed, "doc_id")
+    near = named.groupBy(F.col("key").alias("_key"), F.col("grp").alias("_grp")).agg(F.min("component").alias("_low"))
+    return stored(named.join(near, (F.col("key") == F.col("_key")) & (F.col("_low") < F.col("component")))
+                  .select(F.col("_grp").alias("grp"), "doc_id").distinct())
 
 
 def similar_groups(docs: DataFrame) -> DataFrame:
@@ -184,14 +184,18 @@ def similar_groups(docs: DataFrame) -> DataFrame:
     sets = stored(texts.withColumn("place", place(F.col("doc_id"))).mapInArrow(_sets(wanted), "doc_id bigint, shingles binary"))
 
     # Most links are found by comparing each document with one group: first with a
-    # leader, then with the group around it.  What is left is compared in full.
-    links = groups = None
-    for choose in (_closest_groups, _closest_groups, _other_groups):
-        queries = stored(choose(_in_groups(met, groups)))
-        members = _members(groups, queries) if groups is not None else queries.select("grp", F.col("grp").alias("doc_id")).distinct()
-        found = stored(_compare(members, queries, sets))
+    # leader, then with the component around it.  Then it is compared with all groups.
+    ids = sets.select("doc_id").join(met.select("doc_id").distinct(), "doc_id", "left_semi")
+    filed = stored(ids.select("doc_id", F.col("doc_id").alias("component"), F.col("doc_id").alias("grp")))
+    links = None
+    for last in (False, False, True):
+        queries = _other_groups(met, filed) if last else _closest_groups(met, filed)
+        by_component = filed if last else filed.withColumn("grp", F.col("component"))
+        found = stored(_compare(by_component, queries, sets))
         links = found if links is None else links.union(found)
         groups = components(links)
+        if not last:
+            filed = _file(ids, groups, queries)
     return (sketches.join(first, "digest", "left").join(groups, F.col("first_id") == F.col("node"), "left")
             .select("doc_id", "n_shingles", F.coalesce("component", "first_id", "doc_id").alias("component_id")))
 
