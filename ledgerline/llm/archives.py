@@ -101,7 +101,7 @@ def read_record(data: bytes) -> dict:
     digest = base64.b32decode(fields["WARC-Payload-Digest"].removeprefix("sha1:")).hex()
     if not revisit and hashlib.sha1(payload).hexdigest() != digest:
         raise ValueError(f"damaged record {fields['WARC-Record-ID']}")
-    number = lambda name: int(fields[name].rpartition(":")[2].rstrip(">")) if name in fields else None
+    number = lambda name: int(digits[0]) if (digits := re.findall(r"-?\d+", fields.get(name, ""))) else None
     return {
         "page_id": number("WARC-Record-ID"), "url": fields["WARC-Target-URI"], "payload_digest": digest,
         "payload_bytes": int(re.search(rb"Content-Length: (\d+)", http)[1]), "record_type": fields["WARC-Type"],

@@ -177,7 +177,7 @@ def repeated_windows(docs: DataFrame, largest_shard: int = LARGEST_SHARD) -> Dat
 
     Bit i of ``mask`` stands for the window that starts at word ``start`` + i.
     """
-    texts = docs.select("doc_id", "text")
+    texts = docs.select("doc_id", "text").where("doc_id is not null")
     counts = stored(texts.mapInArrow(_count_anchors, "shard bigint, n bigint").groupBy("shard").agg(F.sum("n").alias("n")).where("n > 1"))
     at = F.pmod("shard", F.lit(BITS))
     repeated, split = bit_map(counts.select(at)), bit_map(counts.where(F.col("n") > largest_shard).select(at))
@@ -208,7 +208,8 @@ def remove_repeats(docs: DataFrame) -> DataFrame:
     """doc_id, n_words, n_removed and the text that is left of each of ``docs`` (doc_id, text).
 
     A word goes if a window that covers it occurs earlier.  The words left are joined
-    by single spaces.  A null text has no words; doc_id is taken to be unique.
+    by single spaces.  A null text has no words.  Rows without
+    a doc_id are left whole; rows that share one lose what any of them repeats.
     """
     windows = repeated_windows(docs)
     touched = bit_map(windows.select(place(F.col("doc_id"))))
