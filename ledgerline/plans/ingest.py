@@ -17,7 +17,7 @@ again resumes unfinished contents under their original file ids.
 
 from dataclasses import dataclass
 from datetime import datetime, timezone
-from typing import Optional
+from typing import List, Optional
 import uuid
 
 from pyspark.sql import DataFrame
@@ -101,12 +101,14 @@ class Loader:
     # -- steps -------------------------------------------------------------------
 
     def refresh_gold_if_behind(self) -> None:
-        loads = self.wh.commits(kinds=["load"])
+        """Refresh the indicators, and publish the summaries, of loads that stopped before it."""
         golds = self.wh.commits(kinds=["gold"])
-        if loads and (not golds or golds[-1] < loads[-1]):
-            self.refresh_gold()
+        behind = [k for k in self.wh.commits(kinds=["load"]) if not golds or k > golds[-1]]
+        if behind:
+            self.refresh_gold(summaries_of=behind)
 
     def prepare(self) -> LoadPlan:
+        self.wh.begin()
         snap = self.wh.snapshot()
         options = LoadOptions(
             processed_at=F.lit(self.now).cast("timestamp"),
@@ -174,19 +176,20 @@ class Loader:
         self.wh.write_part(plan.outcomes().select(*OUTCOMES.fieldNames()), "outcomes", k)
         self.wh.mark_committed(k, "load", self.epoch)
 
-    def refresh_gold(self, summaries_of: Optional[int] = None) -> DataFrame:
+    def refresh_gold(self, summaries_of: Optional[List[int]] = None) -> DataFrame:
         """Recompute the indicator layer from one snapshot of the committed facts
-        and, after a load, publish that load's per-arrival summaries.
+        and publish the per-arrival summaries of the loads in ``summaries_of``.
 
         The partial sums per (branch, category, product) are kept with each
         refresh; the next refresh adds only the facts of loads committed since,
         so its cost follows the new facts, not the whole table.
         """
+        self.wh.begin()
         commits = self.wh.commits()
         golds = self.wh.commits(kinds=["gold"])
         k = (commits[-1] + 1) if commits else 1
         previous = golds[-1] if golds else None
-        base_path = self.wh.path("gold_base", f"commit={previous}") if previous else None
+        base_path = self.wh.committed_part("gold_base", previous) if previous else None
         if previous is not None and self.wh.exists(base_path):
             loads = [c for c in self.wh.commits(kinds=["load"]) if c > previous]
             new_facts = self.wh.read_parts("facts", FACTS, loads)
@@ -197,8 +200,8 @@ class Loader:
         self.wh.write_part(base, "gold_base", k)
         gold = self.wh.write_staging(marts.gold_from_base(base), "gold", k)
         self.wh.write_part(gold, "gold", k)
-        if summaries_of is not None:
-            outcomes = self.wh.read_parts("outcomes", OUTCOMES, [summaries_of]).drop("commit")
+        if summaries_of:
+            outcomes = self.wh.read_parts("outcomes", OUTCOMES, summaries_of).drop("commit")
             self.wh.write_part(summaries(outcomes, gold), "summaries", k)
         self.wh.mark_committed(k, "gold")
         return gold
@@ -206,14 +209,14 @@ class Loader:
     # -- whole run -----------------------------------------------------------------
 
     def run(self) -> LoadResult:
+        self.refresh_gold_if_behind()
         if self.epoch is not None and self.epoch in self.wh.committed_epochs():
             return LoadResult(None, self.spark.createDataFrame([], OUTCOMES))
-        self.refresh_gold_if_behind()
         self.prepare()
         self.register()
         self.archive()
         self.load()
-        self.refresh_gold(summaries_of=self.load_commit)
+        self.refresh_gold(summaries_of=[self.load_commit])
         outcomes = self.wh.read_parts("outcomes", OUTCOMES, [self.load_commit]).drop("commit")
         return LoadResult(self.load_commit, outcomes)
 

@@ -13,13 +13,15 @@ Layout under a root folder (any Hadoop-compatible URI):
 * ``gold/commit=N/``            indicator layer recomputed after commit N
 * ``staging/commit=N/<name>/``  intermediates written once to cut lineage
 
-A commit is visible only once its marker exists, so a load that stops midway
-leaves nothing partial behind: a rerun takes the same commit number and
-overwrites that number's directories.  Commits are numbered from the last
-committed number, not from a stream's batch id, so a new stream checkpoint
-cannot reuse a number.  This assumes one writer per warehouse.
+Parts lie one level deeper, in ``attempt=<id>/``.  A commit's marker names the
+attempt whose parts it publishes, and every commit starts a new attempt.  So what
+a stopped load has left behind never becomes visible, also when a later load uses
+the same commit number.  Commits are numbered from the last committed number, not
+from a stream's batch id, so a new stream checkpoint cannot reuse a number.  This
+assumes one writer per warehouse.
 """
 
+import uuid
 from dataclasses import dataclass
 from typing import List, Optional
 
@@ -31,7 +33,7 @@ from pyspark.sql import types as T
 from ledgerline.schemas import FACTS, LEDGER, REJECTS
 from ledgerline.sources.tables import read_table
 
-COMMIT_SCHEMA = "kind string, epoch string, created_at timestamp, commit int"
+COMMIT_SCHEMA = "kind string, epoch string, created_at timestamp, attempt string, commit int"
 
 
 @dataclass
@@ -51,6 +53,7 @@ class Warehouse:
         self.spark = spark
         self.root = root.rstrip("/")
         self.base_folder = base_folder
+        self.begin()
 
     # -- creation ------------------------------------------------------------
 
@@ -73,6 +76,10 @@ class Warehouse:
 
     # -- commits ---------------------------------------------------------------
 
+    def begin(self) -> None:
+        """Start a new attempt: parts written before it and not committed stay invisible."""
+        self.attempt = uuid.uuid4().hex
+
     def _commit_rows(self) -> DataFrame:
         try:
             return self.spark.read.schema(COMMIT_SCHEMA).parquet(self.path("commits"))
@@ -98,15 +105,25 @@ class Warehouse:
 
     def mark_committed(self, commit: int, kind: str, epoch: Optional[str] = None) -> None:
         """Write the commit marker; everything written under ``commit`` becomes visible."""
-        row = self.spark.createDataFrame([(kind, epoch)], "kind string, epoch string")
+        row = self.spark.createDataFrame([(kind, epoch, self.attempt)], "kind string, epoch string, attempt string")
         row.withColumn("created_at", F.current_timestamp()).write.mode("overwrite").parquet(
             self.path("commits", f"commit={commit}"))
+        self.begin()
+
+    def published(self, commits: List[int]) -> List[str]:
+        """The attempts that the markers of ``commits`` name."""
+        rows = self._commit_rows().where(F.col("commit").isin(*commits)).select("attempt").distinct()
+        return [r["attempt"] for r in rows.collect()]
+
+    def committed_part(self, table: str, commit: int) -> str:
+        """The folder of a table's part that a commit has published."""
+        return self.path(table, f"commit={commit}", f"attempt={self.published([commit])[0]}")
 
     # -- tables ------------------------------------------------------------------
 
     def write_part(self, df: DataFrame, table: str, commit: int) -> None:
-        """Write (or rewrite) one table's part of an uncommitted commit."""
-        df.write.mode("overwrite").parquet(self.path(table, f"commit={commit}"))
+        """Write one table's part of an uncommitted commit."""
+        df.write.mode("overwrite").parquet(self.path(table, f"commit={commit}", f"attempt={self.attempt}"))
 
     def write_staging(self, df: DataFrame, name: str, commit: int) -> DataFrame:
         """Write an intermediate once and read it back, cutting its lineage."""
@@ -116,9 +133,9 @@ class Warehouse:
 
     def read_parts(self, table: str, schema, commits: List[int]) -> DataFrame:
         """Rows of the committed parts of a table; the filter on the partition
-        column prunes uncommitted or later directories before any file is read."""
-        full = T.StructType(schema.fields + [T.StructField("commit", T.IntegerType())])
-        empty = self.spark.createDataFrame([], full)
+        columns prunes uncommitted or later directories before any file is read."""
+        full = T.StructType(schema.fields + [T.StructField("commit", T.IntegerType()), T.StructField("attempt", T.StringType())])
+        empty = self.spark.createDataFrame([], full).drop("attempt")
         if not commits:
             return empty
         try:
@@ -127,7 +144,7 @@ class Warehouse:
             if "PATH_NOT_FOUND" in str(exc):
                 return empty
             raise
-        return df.where(F.col("commit").isin(*commits))
+        return df.where(F.col("attempt").isin(*self.published(commits))).drop("attempt")
 
     def exists(self, path: str) -> bool:
         """Whether a written dataset is present at ``path`` (its _SUCCESS marker)."""
@@ -168,4 +185,4 @@ class Warehouse:
         gold = self.commits(kinds=["gold"])
         if not gold:
             return None
-        return self.spark.read.parquet(self.path("gold", f"commit={gold[-1]}"))
+        return self.spark.read.parquet(self.committed_part("gold", gold[-1]))

@@ -18,13 +18,14 @@ from ledgerline.sources.notices import arrival_events
 
 
 def _file_stream(spark: SparkSession, schema, path: str, max_files_per_trigger: int = None):
-    """A Parquet file stream over a folder, or over one file given by its path
-    (read as the folder filtered to that file name)."""
+    """A Parquet file stream over a folder, whatever its name, or over one file
+    given by its path (read as the folder filtered to that file name)."""
     reader = spark.readStream.schema(schema)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
-    if path.rstrip("/").endswith(".parquet"):
-        folder, name = path.rstrip("/").rsplit("/", 1)
+    folder, name = path.rstrip("/").rsplit("/", 1)
+    files = spark.read.schema(schema).parquet(path).inputFiles()
+    if len(files) == 1 and files[0].rsplit("/", 1)[1] == name:
         return reader.option("pathGlobFilter", name).parquet(folder)
     return reader.parquet(path)
 

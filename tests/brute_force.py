@@ -28,11 +28,6 @@ def name_of(path):
     return path.rsplit("/", 1)[-1]
 
 
-def origin_of(name):
-    parts = name.split("_")
-    return parts[1] if len(parts) >= 2 else "DESCONHECIDA"
-
-
 def records(content):
     """[(linha, {field: raw or None})] of one file's bytes."""
     try:
@@ -135,16 +130,17 @@ def derived_file_id(sha):
 
 
 class Load:
-    """The whole load over plain rows (dicts from pyarrow)."""
+    """The whole load over plain rows (dicts from pyarrow); ``origins`` has each file name's sender."""
 
-    def __init__(self, landing, ledger, facts, catalog):
+    def __init__(self, landing, ledger, facts, catalog, origins):
+        self.origins = origins
         self.catalog = {r["produto"]: r["categoria"] for r in catalog}
         self.arrivals = []
         for r in landing:
             name = name_of(r["path"])
             self.arrivals.append(dict(
                 path=r["path"], mtime=r["modification_time"], content=r["content"], name=name,
-                origem=origin_of(name), sha=hashlib.sha256(r["content"]).hexdigest(), size=len(r["content"])))
+                origem=origins[name], sha=hashlib.sha256(r["content"]).hexdigest(), size=len(r["content"])))
         by_sha = {}
         for r in ledger:
             by_sha.setdefault(r["sha256"], []).append(r)

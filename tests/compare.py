@@ -44,3 +44,10 @@ def assert_same(got, expected, limit=5):
         f"missing {sum(missing.values())} e.g. {list(missing)[:limit]}; "
         f"extra {sum(extra.values())} e.g. {list(extra)[:limit]}"
     )
+
+
+def origins(spark, folder):
+    """Each landing file name's sender."""
+    from ledgerline.plans import jobs
+
+    return {r["original_name"]: r["origem"] for r in jobs.origin_from_name(spark, folder).collect()}

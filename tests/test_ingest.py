@@ -8,9 +8,9 @@ import pytest
 from pyspark.sql import functions as F
 
 import brute_force as bf
-from compare import assert_same, rows, spark_rows
+from compare import assert_same, origins, rows, spark_rows
 from ledgerline.plans import jobs
-from ledgerline.plans.ingest import OUTCOMES, Loader
+from ledgerline.plans.ingest import OUTCOMES, SUMMARIES, Loader
 from ledgerline.plans.warehouse import Warehouse
 from ledgerline.schemas import LEDGER
 from ledgerline.sources.tables import TableFolder
@@ -47,10 +47,10 @@ def loaded(spark, sf001):
     return wh, spark_rows(outcomes)
 
 
-def test_outcomes_match_rules(loaded, sf001):
+def test_outcomes_match_rules(spark, loaded, sf001):
     _, got = loaded
     load = bf.Load(_table(sf001, "landing_files"), _table(sf001, "file_ledger"),
-                   _table(sf001, "sale_facts"), _table(sf001, "product_catalog"))
+                   _table(sf001, "sale_facts"), _table(sf001, "product_catalog"), origins(spark, sf001))
     assert_same(got, rows(load.outcomes()))
 
 
@@ -108,18 +108,58 @@ def test_resume_after_stop_converges(spark, loaded, sf001):
     assert wh.commits(kinds=["load"])
 
 
-def test_stream_equals_batch(spark, loaded, sf001):
-    wh_one, batch_outcomes = loaded
+@pytest.mark.parametrize("stop_after", ["facts", "rejects", "ledger_events", "outcomes"])
+def test_leftovers_of_a_stopped_load_stay_invisible(spark, loaded, sf001, stop_after, monkeypatch):
+    """A load of half the files stops after a write; the next one also has new files."""
+    wh_one, _ = loaded
     t = TableFolder(spark, sf001)
+    half = t.landing().where(F.xxhash64("path") % 2 == 0)
     wh = _fresh(spark, sf001)
-    q = start_ingest_stream(spark, wh, os.path.join(sf001, "landing_files.parquet"), t.catalog())
-    q.awaitTermination()
-    assert_same(spark_rows(wh.table("outcomes", OUTCOMES)), batch_outcomes)
+    stopped = Loader(wh, half, t.catalog())
+    stopped.prepare()
+    stopped.register()
+    stopped.archive()
+    write = wh.write_part
+
+    def write_then_stop(df, table, commit):
+        write(df, table, commit)
+        if table == stop_after:
+            raise RuntimeError("stopped")
+
+    monkeypatch.setattr(wh, "write_part", write_then_stop)
+    with pytest.raises(RuntimeError, match="stopped"):
+        stopped.load()
+    monkeypatch.undo()
+    Loader(wh, t.landing(), t.catalog()).run()
     assert _state(wh) == _state(wh_one)
+
+
+def test_stop_before_refresh_leaves_nothing_behind(spark, loaded, sf001):
+    wh_one, _ = loaded
+    t = TableFolder(spark, sf001)
+    wh = _fresh(spark, sf001)
+    stopped = Loader(wh, t.landing(), t.catalog(), epoch="landing:0")
+    for step in (stopped.prepare, stopped.register, stopped.archive, stopped.load):
+        step()
+    assert Loader(wh, t.landing(), t.catalog(), epoch="landing:0").run().load_commit is None
+    assert_same(spark_rows(wh.latest_gold()), spark_rows(wh_one.latest_gold()))
+    assert wh.table("summaries", SUMMARIES).count() == t.landing().count()
+
+
+@pytest.mark.parametrize("folder", [False, True])
+def test_stream_equals_batch(spark, loaded, sf001, folder, tmp_path):
+    wh_one, batch_outcomes = loaded
+    t = TableFolder(spark, sf001)
+    wh = _fresh(spark, sf001)
+    path = os.path.join(sf001, "landing_files.parquet")
+    if folder:
+        path = str(tmp_path / "landing_files.parquet")
+        t.landing().repartition(3).write.parquet(path)
     # A restart from the same checkpoint finds nothing new and writes nothing.
-    q = start_ingest_stream(spark, wh, os.path.join(sf001, "landing_files.parquet"), t.catalog())
-    q.awaitTermination()
-    assert _state(wh) == _state(wh_one)
+    for _ in range(2):
+        start_ingest_stream(spark, wh, path, t.catalog()).awaitTermination()
+        assert_same(spark_rows(wh.table("outcomes", OUTCOMES)), batch_outcomes)
+        assert _state(wh) == _state(wh_one)
 
 
 def test_archive_objects_hold_the_bytes(spark, sf001):

@@ -6,7 +6,7 @@ import pyarrow.parquet as pq
 import pytest
 
 import brute_force as bf
-from compare import assert_same, rows, spark_rows
+from compare import assert_same, origins, rows, spark_rows
 from ledgerline.plans import jobs
 
 SCALES = ["sf0.001", "odd"]
@@ -17,12 +17,12 @@ def _table(folder, name):
 
 
 @pytest.fixture(scope="module", params=SCALES)
-def case(request, data_dir):
+def case(request, spark, data_dir):
     folder = os.path.join(data_dir, request.param)
     if not os.path.isdir(folder):
         pytest.skip(f"{folder} missing")
     load = bf.Load(_table(folder, "landing_files"), _table(folder, "file_ledger"),
-                   _table(folder, "sale_facts"), _table(folder, "product_catalog"))
+                   _table(folder, "sale_facts"), _table(folder, "product_catalog"), origins(spark, folder))
     return folder, load
 
 
@@ -41,8 +41,8 @@ def test_classified_records(spark, case):
     for r in _table(folder, "landing_files"):
         name = bf.name_of(r["path"])
         recs = bf.records(r["content"]) or []
-        for linha, raw, motivo, detalhe, _, _ in bf.classify(recs, bf.origin_of(name), load.catalog):
-            expected.append((r["path"], r["modification_time"], linha, bf.origin_of(name), motivo, detalhe))
+        for linha, raw, motivo, detalhe, _, _ in bf.classify(recs, load.origins[name], load.catalog):
+            expected.append((r["path"], r["modification_time"], linha, load.origins[name], motivo, detalhe))
     assert_same(spark_rows(jobs.classified_records(spark, folder)), rows(expected))
 
 
@@ -86,8 +86,8 @@ def test_gold_after_ingest(spark, case):
 
 
 def test_landing_sales_by_branch(spark, case):
-    folder, _ = case
-    load = bf.Load(_table(folder, "landing_files"), [], [], _table(folder, "product_catalog"))
+    folder, whole = case
+    load = bf.Load(_table(folder, "landing_files"), [], [], _table(folder, "product_catalog"), whole.origins)
     _, inserts = load.drops_and_inserts()
     expected = [(k, *v) for m, k, c, *v in [(g[0], g[1], g[2], *g[3:]) for g in bf.gold(inserts)] if m == "filial"]
     assert_same(spark_rows(jobs.landing_sales_by_branch_job(spark, folder)), rows(expected))
@@ -99,7 +99,7 @@ def test_in_file_duplicates(spark, case):
     for r in _table(folder, "landing_files"):
         name = bf.name_of(r["path"])
         recs = bf.records(r["content"]) or []
-        for linha, raw, motivo, detalhe, _, winner in bf.classify(recs, bf.origin_of(name), load.catalog):
+        for linha, raw, motivo, detalhe, _, winner in bf.classify(recs, load.origins[name], load.catalog):
             if motivo == "duplicado_no_arquivo":
-                expected.append((r["path"], r["modification_time"], linha, bf.origin_of(name), detalhe, winner))
+                expected.append((r["path"], r["modification_time"], linha, load.origins[name], detalhe, winner))
     assert_same(spark_rows(jobs.in_file_duplicates(spark, folder)), rows(expected))
