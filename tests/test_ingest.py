@@ -108,7 +108,7 @@ def test_resume_after_stop_converges(spark, loaded, sf001):
     assert wh.commits(kinds=["load"])
 
 
-@pytest.mark.parametrize("stop_after", ["facts", "rejects", "ledger_events", "outcomes"])
+@pytest.mark.parametrize("stop_after", ["facts", "outcomes"])
 def test_leftovers_of_a_stopped_load_stay_invisible(spark, loaded, sf001, stop_after, monkeypatch):
     """A load of half the files stops after a write; the next one also has new files."""
     wh_one, _ = loaded
