@@ -3,20 +3,19 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-# Largest dimension (in rows) that is shipped whole to every task.
-DEFAULT_BROADCAST_ROWS = 1_000_000
+# Largest side (in bytes of its values) that is shipped whole to every task.
+MAX_BROADCAST_BYTES = 64 << 20
 
 
-def broadcast_if_small(df: DataFrame, max_rows: int = DEFAULT_BROADCAST_ROWS) -> DataFrame:
-    """Mark ``df`` for broadcast only when it has at most ``max_rows`` rows.
+def broadcast_if_small(df: DataFrame, max_bytes: int = MAX_BROADCAST_BYTES) -> DataFrame:
+    """Mark ``df`` for broadcast only when its values take at most ``max_bytes``.
 
-    The count reads at most ``max_rows + 1`` rows.  Beyond the bound the frame is
-    returned unchanged, so the planner falls back to a shuffle join (adaptive
-    execution may still broadcast it from runtime statistics).
+    Beyond the bound the frame is returned unchanged, so the planner shuffles
+    both sides, with the same result.
     """
-    if df.limit(max_rows + 1).count() <= max_rows:
-        return F.broadcast(df)
-    return df
+    width = sum((F.coalesce(F.octet_length(F.col(c).cast("string")), F.lit(0)) + 16 for c in df.columns), F.lit(0))
+    size = df.agg(F.sum(width)).first()[0] or 0
+    return F.broadcast(df) if size <= max_bytes else df
 
 
 def spread_files(files: DataFrame, *keys: str) -> DataFrame:

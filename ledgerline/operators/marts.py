@@ -114,6 +114,18 @@ def gold_from_base(base: DataFrame) -> DataFrame:
     return total.withColumn("ticket_medio", ticket(F.col("faturamento"), F.col("quantidade_vendas")))
 
 
+def changes(stored: DataFrame, right: DataFrame) -> DataFrame:
+    """Rows whose revenue or sale count differs between two versions of the indicator tables."""
+    old = stored.select(F.col("mart").alias("_mart"), F.col("chave").alias("_chave"), F.col("categoria").alias("_categoria"),
+                        F.col("faturamento").alias("faturamento_gravado"), F.col("quantidade_vendas").alias("quantidade_gravada"))
+    same_row = (F.col("mart") == F.col("_mart")) & (F.col("chave") == F.col("_chave")) & F.col("categoria").eqNullSafe(F.col("_categoria"))
+    same = F.col("faturamento_gravado").eqNullSafe(F.col("faturamento")) & F.col("quantidade_gravada").eqNullSafe(F.col("quantidade_vendas"))
+    return right.join(old, same_row, "full").where(~same).select(
+        F.coalesce("mart", "_mart").alias("mart"), F.coalesce("chave", "_chave").alias("chave"),
+        F.coalesce("categoria", "_categoria").alias("categoria"), "faturamento_gravado", "quantidade_gravada",
+        "faturamento", "quantidade_vendas", "ticket_medio")
+
+
 def revenue_rankings(facts: DataFrame) -> DataFrame:
     """Each mart ranked by revenue (1 = highest, no gaps; ties to the smaller key)."""
     marts = gold(facts).where(F.col("mart") != "geral")

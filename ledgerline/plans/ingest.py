@@ -83,7 +83,7 @@ class Loader:
 
     def __init__(self, warehouse: Warehouse, landing: DataFrame, catalog: DataFrame,
                  archive_bucket: str = "arquivo-bruto", archive_root: str = None,
-                 epoch: str = None, run_id: str = None, now: datetime = None):
+                 epoch: str = None, run_id: str = None, now: datetime = None, origem: str = None):
         self.wh = warehouse
         self.spark = warehouse.spark
         self.landing = landing
@@ -91,6 +91,7 @@ class Loader:
         self.epoch = epoch
         self.now = now or datetime.now(timezone.utc)
         self.run_id = run_id or str(uuid.uuid4())
+        self.origem = origem
         self.archive_bucket = archive_bucket
         self.archive_root = archive_root or warehouse.path("archive", archive_bucket)
         self.plan: Optional[LoadPlan] = None
@@ -115,6 +116,7 @@ class Loader:
             ingest_date=F.lit(self.now.date()),
             archive_bucket=self.archive_bucket,
             run_id=self.run_id,
+            origem=self.origem,
         )
         plan = LoadPlan(self.landing, snap.ledger, snap.facts, self.catalog, options)
         self.reg_commit = self.wh.next_commit()
@@ -184,10 +186,8 @@ class Loader:
         refresh; the next refresh adds only the facts of loads committed since,
         so its cost follows the new facts, not the whole table.
         """
-        self.wh.begin()
         commits = self.wh.commits()
         golds = self.wh.commits(kinds=["gold"])
-        k = (commits[-1] + 1) if commits else 1
         previous = golds[-1] if golds else None
         base_path = self.wh.committed_part("gold_base", previous) if previous else None
         if previous is not None and self.wh.exists(base_path):
@@ -196,6 +196,19 @@ class Loader:
             base = marts.merge_bases(self.spark.read.parquet(base_path), marts.base_aggregate(new_facts))
         else:
             base = marts.base_aggregate(self.wh.snapshot(commits).facts)
+        return self.publish_gold(base, summaries_of)
+
+    def rebuild_gold(self) -> DataFrame:
+        """Replace the stored indicators by ones computed from all facts, trusting
+        no earlier sum; returns the rows that were wrong, with both values."""
+        before = self.wh.latest_gold()
+        right = self.publish_gold(marts.base_aggregate(self.wh.snapshot().facts))
+        return marts.changes(before, right) if before is not None else marts.changes(right.limit(0), right)
+
+    def publish_gold(self, base: DataFrame, summaries_of: Optional[List[int]] = None) -> DataFrame:
+        """Store the indicators that follow from ``base`` as the current ones."""
+        self.wh.begin()
+        k = self.wh.next_commit()
         base = self.wh.write_staging(base, "gold_base", k)
         self.wh.write_part(base, "gold_base", k)
         gold = self.wh.write_staging(marts.gold_from_base(base), "gold", k)

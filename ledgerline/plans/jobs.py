@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ledgerline.functions import parsing
-from ledgerline.operators import audits, files, marts, validation
+from ledgerline.operators import audits, files, insights, marts, validation
 from ledgerline.plans.load import LoadPlan, all_records, classify_all, landing_sales_by_branch
 from ledgerline.schemas import SALE_FIELDS
 from ledgerline.sources.notices import arrival_events
@@ -71,6 +71,20 @@ def orphan_audit(spark: SparkSession, folder: str) -> DataFrame:
     return audits.orphan_audit(t.ledger(), t.facts(), t.rejects())
 
 
+def late_sales_triangle(spark: SparkSession, folder: str) -> DataFrame:
+    return insights.late_sales_triangle(TableFolder(spark, folder).facts())
+
+
+def sender_quality(spark: SparkSession, folder: str) -> DataFrame:
+    t = TableFolder(spark, folder)
+    return insights.sender_quality(t.ledger(), t.rejects())
+
+
+def archive_audit(spark: SparkSession, folder: str) -> DataFrame:
+    t = TableFolder(spark, folder)
+    return insights.archive_audit(t.archive_objects, t.ledger())
+
+
 def inspection_report(spark: SparkSession, folder: str) -> DataFrame:
     t = TableFolder(spark, folder)
     return audits.inspection_report(t.ledger(), t.facts(), t.rejects())
@@ -238,42 +252,56 @@ def in_file_duplicates(spark: SparkSession, folder: str) -> DataFrame:
 
 def valid_sales(spark: SparkSession, folder: str) -> DataFrame:
     from ledgerline.plans.load import VALID_COLUMNS
-    return _plan(spark, folder).valid_sales().select(*VALID_COLUMNS)
+    plan = _plan(spark, folder)
+    return plan.released_with(plan.valid_sales().select(*VALID_COLUMNS))
 
 
 def rejected_rows(spark: SparkSession, folder: str) -> DataFrame:
-    return _plan(spark, folder).rejected_rows()
+    plan = _plan(spark, folder)
+    return plan.released_with(plan.rejected_rows())
 
 
 def cross_file_drops(spark: SparkSession, folder: str) -> DataFrame:
-    return _plan(spark, folder).cross_file_drops()
+    plan = _plan(spark, folder)
+    return plan.released_with(plan.cross_file_drops())
 
 
 def insert_if_absent(spark: SparkSession, folder: str) -> DataFrame:
-    return _plan(spark, folder).insert_if_absent()
+    plan = _plan(spark, folder)
+    return plan.released_with(plan.insert_if_absent())
 
 
 def file_counts(spark: SparkSession, folder: str) -> DataFrame:
-    return _plan(spark, folder).file_counts()
+    plan = _plan(spark, folder)
+    return plan.released_with(plan.file_counts())
 
 
 def ledger_after_ingest(spark: SparkSession, folder: str) -> DataFrame:
-    return _plan(spark, folder).ledger_after().drop("flow_run_id")
+    plan = _plan(spark, folder)
+    return plan.released_with(plan.ledger_after().drop("flow_run_id"))
 
 
 def facts_after_ingest(spark: SparkSession, folder: str) -> DataFrame:
-    return _plan(spark, folder).facts_after()
+    plan = _plan(spark, folder)
+    return plan.released_with(plan.facts_after())
 
 
 def rejects_after_ingest(spark: SparkSession, folder: str) -> DataFrame:
     t = TableFolder(spark, folder)
-    return _plan(spark, folder).rejects_after(t.rejects())
+    plan = _plan(spark, folder)
+    return plan.released_with(plan.rejects_after(t.rejects()))
 
 
 def gold_after_ingest(spark: SparkSession, folder: str) -> DataFrame:
-    return _plan(spark, folder).gold_after()
+    plan = _plan(spark, folder)
+    return plan.released_with(plan.gold_after())
 
 
 def landing_sales_by_branch_job(spark: SparkSession, folder: str) -> DataFrame:
     t = TableFolder(spark, folder)
     return landing_sales_by_branch(t.landing(), t.catalog())
+
+
+def reject_fix_suggestions(spark: SparkSession, folder: str) -> DataFrame:
+    plan = _plan(spark, folder)
+    return plan.released_with(insights.suggest_products(plan.classified(), plan.catalog))

@@ -9,6 +9,7 @@ stand after the load.  The writer in ``ledgerline.plans.warehouse`` persists
 them; the read-only jobs return them directly.
 """
 
+import weakref
 from dataclasses import dataclass
 from typing import Optional
 
@@ -29,10 +30,6 @@ from ledgerline.schemas import (
 )
 from ledgerline.sources.csv_records import parse_records
 
-# Largest number of processed arrivals whose keys are broadcast to pick their
-# content out of the landing scan without shuffling the bytes.
-MAX_BROADCAST_ARRIVALS = 2_000_000
-
 VALID_COLUMNS = [
     "sha256", "linha_origem", "file_id", "origem", "filial", "categoria", "produto",
     "venda_id_origem", "data_venda", "quantidade", "valor_unitario", "valor_total",
@@ -90,6 +87,8 @@ class LoadOptions:
     ingest_date: Optional[Column] = None
     archive_bucket: str = files.DEFAULT_ARCHIVE_BUCKET
     run_id: Optional[str] = None
+    #: The sender of every file's records and archive object, in place of the one in its name.
+    origem: Optional[str] = None
 
 
 class LoadPlan:
@@ -112,16 +111,20 @@ class LoadPlan:
         fp = files.fingerprints(landing, with_utf8=True).persist()
         self._fp = fp
         self.fingerprints = fp.drop("utf8_ok")
-        self.decisions = files.file_decisions(fp, ledger)
-        self.processed = files.processed_arrivals(self.decisions)
         self._classified = None
+        self._decide(files.file_decisions(fp, ledger))
+
+    def _decide(self, decisions: DataFrame) -> None:
+        self.decisions = decisions
+        self.processed = files.processed_arrivals(decisions)
+        if self.options.origem is not None:
+            self.processed = self.processed.withColumn("origem", F.lit(self.options.origem))
 
     def use_staged(self, decisions: DataFrame = None, classified: DataFrame = None) -> "LoadPlan":
         """Replace computed intermediates by copies already written, so later
         results read them instead of recomputing from the landing bytes."""
         if decisions is not None:
-            self.decisions = decisions
-            self.processed = files.processed_arrivals(decisions)
+            self._decide(decisions)
         if classified is not None:
             self._classified = classified
         return self
@@ -130,17 +133,13 @@ class LoadPlan:
 
     def processed_content(self) -> DataFrame:
         """Landing rows of the processed arrivals, with their bytes."""
-        keys = broadcast_if_small(
-            self.processed.select("path", "modification_time", "sha256", "file_id", "origem"),
-            MAX_BROADCAST_ARRIVALS,
-        )
+        keys = broadcast_if_small(self.processed.select("path", "modification_time", "sha256", "file_id", "origem"))
         joined = self.landing.select("path", "modification_time", "content").join(
             keys, ["path", "modification_time"]
         )
         # A path re-sent at the same instant with other bytes must not borrow them.
         return joined.where(F.sha2(F.col("content"), 256) == F.col("sha256"))
 
-
     def archive_paths(self) -> DataFrame:
         return files.archive_paths(self.processed, self.options.ingest_date, self.options.archive_bucket)
 
@@ -167,6 +166,11 @@ class LoadPlan:
         self._classified = narrow.persist()
         return self._classified
 
+    def released_with(self, result: DataFrame) -> DataFrame:
+        """``result``; the cached intermediates go when the caller drops it."""
+        weakref.finalize(result, self.release).atexit = False
+        return result
+
     def release(self) -> None:
         """Drop the cached intermediates of this plan."""
         self._fp.unpersist()
@@ -283,4 +287,4 @@ def landing_sales_by_branch(landing: DataFrame, catalog: DataFrame) -> DataFrame
     empty_ledger = spark.createDataFrame([], LEDGER)
     empty_facts = spark.createDataFrame([], "origem string, venda_id_origem string")
     plan = LoadPlan(landing, empty_ledger, empty_facts, catalog)
-    return marts.sales_by_branch(plan.insert_if_absent())
+    return plan.released_with(marts.sales_by_branch(plan.insert_if_absent()))

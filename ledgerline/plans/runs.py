@@ -8,6 +8,7 @@ what the load produced.  The warehouse lives under the session's
 """
 
 import uuid
+from datetime import datetime, timezone
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -16,7 +17,7 @@ from ledgerline.operators import marts
 from ledgerline.operators.joins import broadcast_if_small
 from ledgerline.plans.ingest import GOLD, OUTCOMES, SUMMARIES, Loader
 from ledgerline.plans.warehouse import Warehouse
-from ledgerline.schemas import LEDGER
+from ledgerline.schemas import FACTS, MONEY_REVENUE
 from ledgerline.sources.notices import arrival_events, notice_targets
 from ledgerline.sources.tables import TableFolder
 
@@ -107,6 +108,68 @@ def notice_ingest(spark: SparkSession, folder: str) -> DataFrame:
     )
 
 
+def load_missed_files(spark: SparkSession, folder: str) -> DataFrame:
+    """Load the announced files, then those that landed without a notification.
+
+    One row per arrival, with what the load that took it made of it.
+    """
+    t = TableFolder(spark, folder)
+    targets = broadcast_if_small(notice_targets(arrival_events(t.notices())))
+    wh = new_warehouse(spark, folder)
+    announced = Loader(wh, t.landing().join(targets, "path", "left_semi"), t.catalog()).run().outcomes
+    missed = Loader(wh, t.landing().join(targets, "path", "left_anti"), t.catalog()).run().outcomes
+    both = announced.withColumn("avisado", F.lit(True)).union(missed.withColumn("avisado", F.lit(False)))
+    return both.select("path", "modification_time", "sha256", "avisado", "status", "validas", "rejeitadas", "total")
+
+
+def load_by_month(spark: SparkSession, folder: str) -> Warehouse:
+    """A warehouse after one load for each calendar month of arrivals, oldest first."""
+    t = TableFolder(spark, folder)
+    wh = new_warehouse(spark, folder)
+    month = F.trunc(F.to_date("modification_time"), "month")
+    for row in t.landing().select(month.alias("month")).distinct().orderBy("month").collect():
+        Loader(wh, t.landing().where(month == F.lit(row["month"])), t.catalog()).run()
+    return wh
+
+
+def ingest_split_batches(spark: SparkSession, folder: str) -> DataFrame:
+    """Load month by month; per content its ledger counts and what is stored of it.
+    The tables end as they do after one load of everything."""
+    tables = load_by_month(spark, folder).snapshot()
+    facts = tables.facts.groupBy("file_id").agg(F.count("*").alias("fatos"), F.sum("valor_total").alias("faturamento"))
+    rejects = tables.rejects.groupBy("file_id").agg(F.count("*").alias("rejeitados"))
+    zero = F.lit(0)
+    return tables.ledger.join(facts, "file_id", "left").join(rejects, "file_id", "left").select(
+        "sha256", "status", "linhas_total", "linhas_validas", "linhas_rejeitadas",
+        F.coalesce("fatos", zero).alias("fatos"), F.coalesce("faturamento", zero).cast(MONEY_REVENUE).alias("faturamento"),
+        F.coalesce("rejeitados", zero).alias("rejeitados"))
+
+
+def summary_history(spark: SparkSession, folder: str) -> DataFrame:
+    """Load month by month and list every summary that the loads published, newest arrival first."""
+    log = load_by_month(spark, folder).table("summaries", SUMMARIES)
+    return log.select(F.date_format("modification_time", "yyyy-MM").alias("carga"), "path", "modification_time", "file_id", "duplicado",
+                      "validas", "rejeitadas", "faturamento_total", "quantidade_vendas", "ticket_medio",
+                      ).orderBy(F.desc("modification_time"), F.desc("path"))
+
+
+def ingest_origin_override(spark: SparkSession, folder: str, origem: str = "MATRIZ",
+                           processed_at: datetime = datetime(2027, 1, 1, tzinfo=timezone.utc)) -> DataFrame:
+    """Load every arrival as sent by ``origem``; per processed content, where it was
+    archived and the facts that it added."""
+    t = TableFolder(spark, folder)
+    wh = new_warehouse(spark, folder)
+    loader = Loader(wh, t.landing(), t.catalog(), origem=origem, now=processed_at)
+    loader.run()
+    added = wh.read_parts("facts", FACTS, [loader.load_commit]).groupBy("file_id").agg(
+        F.count("*").alias("fatos"), F.sum("valor_total").alias("faturamento"))
+    ledger = wh.snapshot().ledger.select("sha256", "file_id", F.col("origem").alias("origem_registro"), "status", "linhas_validas")
+    key = F.substring_index("bronze_uri", f"s3://{loader.archive_bucket}/", -1)
+    return loader.archived.select("sha256", key.alias("archive_key")).join(ledger, "sha256").join(added, "file_id", "left").select(
+        "sha256", "origem_registro", "archive_key", "status", "linhas_validas",
+        F.coalesce("fatos", F.lit(0)).alias("fatos"), F.coalesce("faturamento", F.lit(0)).cast(MONEY_REVENUE).alias("faturamento"))
+
+
 def stored_gold(wh: Warehouse) -> DataFrame:
     gold = wh.latest_gold()
     return gold if gold is not None else marts.gold(wh.snapshot().facts)

@@ -4,7 +4,7 @@ import datetime as dt
 from collections import Counter
 from decimal import Decimal
 
-TABLES = ["landing_files", "product_catalog", "arrival_notices", "file_ledger", "sale_facts", "sale_rejects"]
+TABLES = ["landing_files", "product_catalog", "arrival_notices", "file_ledger", "sale_facts", "sale_rejects", "archive_objects"]
 
 
 def _norm(v):
