@@ -10,18 +10,9 @@ harmless.
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-RESULT_SCHEMA = "bronze_uri string, sha256 string, size_bytes bigint"
-
+from ledgerline.sources.objects import filesystem
 
-def _filesystem(root: str):
-    """A PyArrow filesystem and base path for a local path or a URI."""
-    import pyarrow.fs as pafs
-
-    if root.startswith("file:"):
-        root = "/" + root[len("file:"):].lstrip("/")
-    if "://" in root:
-        return pafs.FileSystem.from_uri(root)
-    return pafs.LocalFileSystem(), root
+RESULT_SCHEMA = "bronze_uri string, sha256 string, size_bytes bigint"
 
 
 def _write_batches(root: str):
@@ -72,6 +63,6 @@ def write_archive(paths: DataFrame, content: DataFrame, root: str) -> DataFrame:
 
 def read_archive_object(root: str, key: str) -> bytes:
     """Bytes of one archived object (for audits and tests)."""
-    fs, base = _filesystem(root)
+    fs, base = filesystem(root)
     with fs.open_input_stream(f"{base.rstrip('/')}/{key}") as f:
         return f.read()
