@@ -16,6 +16,8 @@ VOID = {"area", "base", "br", "col", "embed", "hr", "img", "input", "link", "met
 #: Their content is no markup; it ends at their own end tag.
 RAW = {"script", "style", "textarea", "title", "noscript", "iframe", "xmp"}
 UNSEEN = {"head", "script", "style", "template", "title", "noscript", "iframe", "datalist", "audio", "video", "canvas", "svg"}
+#: All else ends an open head, as its end tag may be left out.
+HEAD_PARTS = {"base", "link", "meta", "noframes", "noscript", "script", "style", "template", "title"}
 LOOSE_BLOCKS = {"p", "h1", "h2", "h3", "h4", "h5", "h6", "ul", "ol", "dl", "pre", "blockquote", "table", "figure", "hr"}
 TIGHT_BLOCKS = {"address", "article", "aside", "body", "caption", "dd", "details", "div", "dt", "fieldset", "figcaption",
                 "footer", "form", "header", "html", "li", "main", "nav", "option", "section", "summary", "tr"}
@@ -64,9 +66,14 @@ def parse(html: str) -> Element:
         if last is not None:
             del open_elements[last:]
 
+    def add_text(text: str) -> None:
+        if open_elements[-1].tag == "head" and text.strip():
+            open_elements.pop()
+        open_elements[-1].children.append(text)
+
     while found := MARKUP.search(html, at):
         if found.start() > at:
-            open_elements[-1].children.append(unescape(html[at:found.start()]))
+            add_text(unescape(html[at:found.start()]))
         at = found.end()
         if not found[2]:
             continue
@@ -74,6 +81,8 @@ def parse(html: str) -> Element:
         if found[1]:
             close({tag}, CELLS | {"table"} if tag not in CELLS | {"table", "tr", "tbody", "thead", "tfoot", "body", "html"} else {"table"} - {tag})
             continue
+        if open_elements[-1].tag == "head" and tag not in HEAD_PARTS:
+            open_elements.pop()
         if tag in ENDS_PARAGRAPH:
             close({"p"}, PARAGRAPH_BOUNDS)
         if tag in IMPLIED_ENDS:
@@ -86,7 +95,7 @@ def parse(html: str) -> Element:
             at = end.end() if end else len(html)
         elif tag not in VOID and len(open_elements) < DEEPEST:
             open_elements.append(element)
-    open_elements[-1].children.append(unescape(html[at:]))
+    add_text(unescape(html[at:]))
     return root
 
 
