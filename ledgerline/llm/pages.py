@@ -34,7 +34,10 @@ ENDS_PARAGRAPH = (LOOSE_BLOCKS | TIGHT_BLOCKS) - {"body", "html", "option", "tr"
 PARAGRAPH_BOUNDS = {"td", "th", "table", "button", "li", "div", "body"}
 
 MARKUP = re.compile(r"""<!--.*?(?:-->|\Z)|<[!?][^>]*+>?|<(/?)([a-zA-Z][^\s/>]*+)((?:[^>"'<]++|"[^"<]*+"|'[^'<]*+')*+>|[^>]*+>?)""", re.S)
-HIDING = re.compile(r"""(?:^|\s)hidden(?=[\s=/>]|$)|display\s*:\s*none|visibility\s*:\s*hidden|type\s*=\s*["']?hidden""", re.I)
+ATTRIBUTE = re.compile(r"""([^\s/>][^\s/>=]*+)(?:\s*+=\s*+(?:"([^"]*+)"?|'([^']*+)'?|([^\s>]*+)))?""", re.A)
+#: In the attributes of every hidden element; cheaper than to read them all.
+HIDING_HINT = re.compile("hidden|none", re.I)
+HIDING_STYLE = re.compile(r"(?:^|[;/])\s*(?:display\s*:\s*none|visibility\s*:\s*hidden)", re.I)
 SPACE = re.compile(r"[ \t\n\f\r]+")
 #: Elements that lie deeper keep their place but hold nothing, as in browsers.
 DEEPEST = 512
@@ -49,6 +52,17 @@ class Element:
         self.tag, self.hidden, self.children = tag, hidden, []
 
 
+def hides(tag: str, attributes: str) -> bool:
+    """Do the attributes, as written in the tag, hide the element?  Of a repeated one the first counts."""
+    if not HIDING_HINT.search(attributes):
+        return False
+    values = {}
+    for name, *value in ATTRIBUTE.findall(attributes):
+        values.setdefault(name.lower(), unescape("".join(value)))
+    return ("hidden" in values or HIDING_STYLE.search(values.get("style", "")) is not None
+            or tag == "input" and values.get("type", "").lower() == "hidden")
+
+
 def parse(html: str) -> Element:
     """The tree of a page; text is a string among an element's children."""
     root = Element("html")
@@ -87,7 +101,7 @@ def parse(html: str) -> Element:
             close({"p"}, PARAGRAPH_BOUNDS)
         if tag in IMPLIED_ENDS:
             close(*IMPLIED_ENDS[tag], outermost=True)
-        element = Element(tag, tag in UNSEEN or HIDING.search(found[3]) is not None)
+        element = Element(tag, tag in UNSEEN or hides(tag, found[3]))
         open_elements[-1].children.append(element)
         if tag in RAW:
             end = re.compile(f"</{tag}[^>]*>?", re.I).search(html, at)
