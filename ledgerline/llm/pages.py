@@ -154,15 +154,22 @@ class Layout:
         return "".join(self.parts)
 
 
-def _table_rows(table: Element) -> list[list[Element]]:
-    """The cells of each visible row; a caption or stray part is a row of its own."""
+def _visible(parts: list[Element | str]) -> list[Element | str]:
+    return [p for p in parts if (p.strip() if isinstance(p, str) else not p.hidden)]
+
+
+def _table_rows(table: Element) -> list[list[Element | str]]:
+    """The cells of each visible row; a caption or stray part is a row of its own.
+    Text outside of cells is a cell in a row, and elsewhere a row."""
     rows, todo = [], [table]
     while todo:
         element = todo.pop()
-        if element.tag == "tr":
-            rows.append([c for c in element.children if isinstance(c, Element) and not c.hidden])
+        if isinstance(element, str):
+            rows.append([element])
+        elif element.tag == "tr":
+            rows.append(_visible(element.children))
         elif element is table or element.tag in ("tbody", "thead", "tfoot"):
-            todo += [c for c in reversed(element.children) if isinstance(c, Element) and not c.hidden]
+            todo += reversed(_visible(element.children))
         else:
             rows.append([element])
     return rows
@@ -182,7 +189,7 @@ def _write_table(table: Element, out: Layout) -> None:
     out.block(2)
 
 
-def render(root: Element, in_table: bool = False) -> str:
+def render(root: Element | str, in_table: bool = False) -> str:
     """The visible text below ``root``.  Tables inside a table's cell are written without columns."""
     out, lists = Layout(), []
     todo: list = [(root, True)]
