@@ -26,12 +26,20 @@ class Rule(NamedTuple):
 
 
 NAMES = r"""(?i)(password|passwd|secret|token|api_?key)["']?\x20*[:=]\x20*["']?"""
+#: A line break, also as it is written in a quoted string.
+BREAK = r"(?:\r?\n|(?:\\r)?\\n)[\x20\t]*+"
+#: A key up to its END line.  Where that is missing, the header fields and base64 lines that follow;
+#: a long run of base64 counts wherever it stands.
+PRIVATE_KEY = (
+    "-----BEGIN [A-Z ]*PRIVATE KEY-----(?:[^-]*+(?:-(?!----)[^-]*+)*+-----END [A-Z ]*PRIVATE KEY-----"
+    rf"|(?:(?:(?:{BREAK}[A-Z][A-Za-z-]*+:[^\r\n\\]*+)++{BREAK})?+"
+    rf"(?:(?:\s|\\[rn])*+[A-Za-z0-9+/=]{{40,}}+|{BREAK}[A-Za-z0-9+/=]++(?=[\x20\t]*+(?:[\r\n\\\"']|$)))++)?+)")
 #: In the order in which findings at the same place are listed.
 RULES = [
     Rule("assign", 1, NAMES + "([A-Za-z0-9+/_.=-]+)", 2, 12, NAMES + "[A-Za-z0-9+/_.=-]{12}"),
     Rule("access", 1, "AKIA[A-Z0-9]+", 0, 18, "AKIA[A-Z0-9]{14}"),
     Rule("hex", 1, "[0-9a-f]{16,}", 0, 16, "[0-9a-f]{16}"),
-    Rule("private_key", 1, "-----BEGIN [A-Z ]*PRIVATE KEY-----", 0, 1, "PRIVATE KEY-----"),
+    Rule("private_key", 2, PRIVATE_KEY, 0, 1, "PRIVATE KEY-----"),
     Rule("signed_token", 1, r"eyJ[A-Za-z0-9_-]{8,}\.eyJ[A-Za-z0-9_-]{8,}\.[A-Za-z0-9_-]+", 0, 1, r"eyJ[A-Za-z0-9_-]{8,}\.eyJ"),
 ]
 BASE_KINDS = ("assign", "access", "hex")
