@@ -10,6 +10,7 @@ again at its end.  All work is done by SQL functions.
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from ledgerline.llm.own_ids import with_own_id
 from ledgerline.llm.running import running_total
 from ledgerline.llm.scratch import stored
 
@@ -120,9 +121,15 @@ def document_mix(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def mixed_documents(docs: DataFrame) -> DataFrame:
-    """The documents as often as the mix takes them, from none to three times."""
-    shares = (taken_words(stored(word_counts(docs))).groupBy(F.col("doc_id").alias("_id"))
-              .agg(F.round(F.sum("taken") / F.greatest(F.sum("size"), F.lit(1))).cast("int").alias("_copies"))
+    """The documents as often as the mix takes them, from none to three times.
+
+    Documents without an id and different texts that share one are mixed like all others.
+    """
+    named = with_own_id(docs)
+    sizes = stored(word_counts(named.withColumn("doc_id", F.col("_own"))))
+    # Each of several equal rows has the words taken of all of them.
+    shares = (taken_words(sizes).groupBy(F.col("doc_id").alias("_id"))
+              .agg(F.round(F.max("taken") / F.greatest(F.sum("size"), F.lit(1))).cast("int").alias("_copies"))
               .where("_copies > 0"))
-    return (docs.join(shares, F.col("doc_id") == F.col("_id"))
+    return (named.join(shares, F.col("_own") == F.col("_id"))
             .withColumn("_copy", F.explode(F.sequence(F.lit(1), F.col("_copies")))).select(docs.columns))

@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 
 from ledgerline.llm.components import components
 from ledgerline.llm.membership import bit_map, has, place
+from ledgerline.llm.own_ids import with_own_id
 from ledgerline.llm.scratch import stored
 from ledgerline.llm.words import MIX, Words, blocks, whole_windows, window_hashes
 
@@ -206,6 +207,13 @@ def similar_documents(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def one_of_each(docs: DataFrame) -> DataFrame:
-    """The first document of each group of similar ones.  Of repeated rows one stays."""
-    kept = similar_groups(docs).where("doc_id = component_id").select(F.col("doc_id").alias("_id")).distinct()
-    return docs.dropDuplicates(["doc_id"]).join(kept, F.col("doc_id") == F.col("_id")).select(docs.columns)
+    """The first document of each group of similar ones.
+
+    Of rows with the same id and text one stays.  Different texts that share an id
+    are documents of their own.  Documents without an id are compared with none and stay.
+    """
+    named = with_own_id(docs)
+    texts = named.where("doc_id is not null").select(F.col("_own").alias("doc_id"), "text")
+    kept = similar_groups(texts).where("doc_id = component_id").select(F.col("doc_id").alias("_id")).distinct()
+    return (named.dropDuplicates(["_own"]).join(kept, F.col("_own") == F.col("_id"), "left")
+            .where("doc_id is null or _id is not null").select(docs.columns))
