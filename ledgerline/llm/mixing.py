@@ -7,7 +7,7 @@ k-th slot of a source takes the k-th block of its shuffled words, and starts
 again at its end.  All work is done by SQL functions.
 """
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from ledgerline.llm.own_ids import with_own_id
@@ -18,6 +18,8 @@ MOST_PASSES = 3
 GOLDEN = 0.6180339887498949
 #: Blocks have a 100,000th part of all words, within these limits.
 BLOCK_WORDS = (16, 4096)
+#: Small sources have smaller blocks, so that a slot more or less hardly changes their share.
+LEAST_BLOCKS = 200
 #: Cells of the unit interval by which points find their source.
 CELLS = 4096
 RANKED_TOGETHER = 20_000
@@ -45,13 +47,18 @@ def source_targets(sizes: DataFrame, weights: tuple[int, ...] = (1, 2, 3)) -> Da
             .select("source_no", "source", "source_size", F.least(cap.cast("double"), F.col("_level") * F.col("_weight")).alias("target")))
 
 
+def block_words(block: int) -> Column:
+    """The words in a block of the source with ``source_size`` words: ``block``, or fewer if it is small."""
+    return F.least(F.lit(block), F.greatest(F.floor(F.col("source_size") / LEAST_BLOCKS), F.lit(1)))
+
+
 def schedule(targets: DataFrame, block: int) -> DataFrame:
     """The slots in order: slot, source_no, block_no and pass of the source.
 
     ``targets`` is a stored table from ``source_targets``.
     """
     spark = targets.sparkSession
-    blocks = F.ceil(F.col("source_size") / block)
+    blocks = F.ceil(F.col("source_size") / block_words(block))
     wanted = (targets.where("source_size > 0").withColumn("blocks", blocks)
               .withColumn("slots", F.col("target") * F.col("blocks") / F.col("source_size")))
     total = wanted.agg(F.sum("slots")).first()[0] or 0.0
@@ -70,15 +77,15 @@ def schedule(targets: DataFrame, block: int) -> DataFrame:
 
 
 def shuffled_blocks(sizes: DataFrame, targets: DataFrame, block: int, buckets: int, seed: int = 7) -> DataFrame:
-    """Each source's documents in shuffled order, cut into blocks of ``block`` words:
+    """Each source's documents in shuffled order, cut into blocks of ``block_words``:
     source_no, block_no, doc_id, start and length in words."""
-    placed = (sizes.where("size > 0").join(targets.select("source_no", "source"), sizes["source"].eqNullSafe(targets["source"]))
-              .select("doc_id", "size", "source_no", F.xxhash64(F.lit(seed), "doc_id").alias("_order"))
+    placed = (sizes.where("size > 0").join(targets.select("source_no", "source", block_words(block).alias("_block")), sizes["source"].eqNullSafe(targets["source"]))
+              .select("doc_id", "size", "source_no", "_block", F.xxhash64(F.lit(seed), "doc_id").alias("_order"))
               .withColumn("_bucket", F.pmod("_order", F.lit(buckets))))
     placed = running_total(placed, ["source_no"], "_bucket", ["_order", "doc_id"], "size", "_at")
     last = F.col("_at") + F.col("size")
-    begin, end = F.col("block_no") * block, (F.col("block_no") + 1) * block
-    return (placed.withColumn("block_no", F.explode(F.sequence(F.floor(F.col("_at") / block), F.floor((last - 1) / block))))
+    begin, end = F.col("block_no") * F.col("_block"), (F.col("block_no") + 1) * F.col("_block")
+    return (placed.withColumn("block_no", F.explode(F.sequence(F.floor(F.col("_at") / F.col("_block")), F.floor((last - 1) / F.col("_block")))))
             .select("source_no", "block_no", "doc_id", (F.greatest("_at", begin) - F.col("_at")).alias("start"),
                     (F.least(last, end) - F.greatest("_at", begin)).alias("length")))
 
