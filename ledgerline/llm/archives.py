@@ -25,8 +25,9 @@ REVISIT_BYTES = 1000
 #: An archive ends with the record that reaches this size, so the records of one fit in memory.
 ARCHIVE_BYTES = 32 << 20
 DICTIONARY_BYTES = 64 << 10
-#: The dictionary is made from the archive's first records, up to this size.
+#: The dictionary is made from pieces of records, taken evenly from the whole archive up to this size.
 SAMPLE_BYTES = 4 << 20
+PIECE_BYTES = 128 << 10
 DICTIONARY_FRAME = 0x184D2A5D
 REVISIT_PROFILE = "http://netpreserve.org/warc/1.1/revisit/identical-payload-digest"
 MANIFEST = "path string, n_records bigint, n_bytes bigint"
@@ -56,14 +57,25 @@ def record(page: dict) -> bytes:
     return "\r\n".join(lines).encode() + b"\r\n\r\n" + http + payload + b"\r\n\r\n"
 
 
+def training_sample(records: list[bytes]) -> list[bytes]:
+    """Pieces of the records, or all of them if they are small enough together."""
+    total = sum(map(len, records))
+    wanted = min(SAMPLE_BYTES, total)
+    sample, size, seen = [], 0, 0
+    for r in records:
+        for at in range(0, len(r), PIECE_BYTES):
+            length = min(PIECE_BYTES, len(r) - at)
+            seen += length
+            if (size + length) * total <= seen * wanted:
+                sample.append(r[at:at + length])
+                size += length
+    return sample
+
+
 def write_archive(records: list[bytes], out) -> int:
     """Write one archive to the open stream ``out``; its bytes."""
-    sample, size = [], 0
-    for r in records:
-        sample.append(r[:1 << 17])
-        size += len(sample[-1])
-        if size >= SAMPLE_BYTES:
-            break
+    sample = training_sample(records)
+    size = sum(map(len, sample))
     try:
         made = zstandard.train_dictionary(min(DICTIONARY_BYTES, max(size // 8, 256)), sample)
     except zstandard.ZstdError:  # too few or too short records to learn from
