@@ -24,10 +24,10 @@ from ledgerline.llm.words import IS_SPACE, blocks, encoded
 
 VOCABULARY_FILE = "byte_bpe_50k.json"
 #: Words that a task remembers between blocks, and the longest of them in bytes.
-REMEMBERED_WORDS = 500_000
+REMEMBERED_WORDS = 250_000
 REMEMBERED_BYTES = 64
 #: Bytes of text whose new words are encoded together.
-ENCODED_TOGETHER = 12 << 20
+ENCODED_TOGETHER = 6 << 20
 ID_BYTES = 4
 #: In place of a token: the border between words, and a token that was joined to the one before it.
 BORDER, TAKEN = -1, -2
