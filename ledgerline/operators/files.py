@@ -162,12 +162,12 @@ def archive_key(ingest_date: Column, origem: Column, sha256: Column, name: Colum
 
 
 def archive_paths(processed: DataFrame, ingest_date: Column = None,
-                  bucket: str = DEFAULT_ARCHIVE_BUCKET) -> DataFrame:
-    """Archive object of each processed content, named from its processed arrival."""
+                  bucket: str = DEFAULT_ARCHIVE_BUCKET, keep=()) -> DataFrame:
+    """Archive object of each processed content, named from its processed arrival; with the columns ``keep``."""
     ingest_date = ingest_date if ingest_date is not None else F.current_date()
     key = archive_key(ingest_date, F.col("origem"), F.col("sha256"), F.col("original_name"))
     return processed.select(
-        "sha256", "original_name", "origem", key.alias("archive_key"),
+        "sha256", "original_name", "origem", key.alias("archive_key"), *keep,
     ).withColumn("bronze_uri", F.concat(F.lit(f"s3://{bucket}/"), F.col("archive_key")))
 
 

@@ -12,12 +12,14 @@ Steps, each safe to repeat:
    the facts, and publish one summary per arrival (own commit).
 
 A stop after any write leaves only whole commits visible; running the load
-again resumes unfinished contents under their original file ids.
+again resumes unfinished contents under their original file ids.  Loads may
+overlap: a load that finds another one's commit before its own decides again
+which of its files and keys are new.
 """
 
 from dataclasses import dataclass
 from datetime import datetime, timezone
-from typing import List, Optional
+from typing import Optional
 import uuid
 
 from pyspark.sql import DataFrame
@@ -72,6 +74,12 @@ GOLD = T.StructType([
 ])
 
 
+#: Commits after which it has to be decided again which files and keys are new.
+DECIDING = ("register", "load")
+#: Commits after which indicators have to be computed again.
+INDICATING = ("load", "gold")
+
+
 @dataclass
 class LoadResult:
     load_commit: Optional[int]
@@ -79,7 +87,13 @@ class LoadResult:
 
 
 class Loader:
-    """One load of ``landing`` into ``warehouse``; call ``run()`` or the steps."""
+    """One load of ``landing`` into ``warehouse``; call ``run()`` or the steps.
+
+    Other loads may run at the same time, each with a ``Warehouse`` object of its own.
+    """
+
+    plan_type = LoadPlan
+    write_archive = staticmethod(write_archive)
 
     def __init__(self, warehouse: Warehouse, landing: DataFrame, catalog: DataFrame,
                  archive_bucket: str = "arquivo-bruto", archive_root: str = None,
@@ -96,21 +110,20 @@ class Loader:
         self.archive_root = archive_root or warehouse.path("archive", archive_bucket)
         self.plan: Optional[LoadPlan] = None
         self.archived: Optional[DataFrame] = None
-        self.reg_commit: Optional[int] = None
         self.load_commit: Optional[int] = None
+        #: The last commit that the plan's decisions take into account.
+        self.seen = 0
 
     # -- steps -------------------------------------------------------------------
 
     def refresh_gold_if_behind(self) -> None:
         """Refresh the indicators, and publish the summaries, of loads that stopped before it."""
-        golds = self.wh.commits(kinds=["gold"])
-        behind = [k for k in self.wh.commits(kinds=["load"]) if not golds or k > golds[-1]]
-        if behind:
-            self.refresh_gold(summaries_of=behind)
+        last, loads = self.wh.last_gold(), self.wh.commits(kinds=["load"])
+        if self.wh.loads_without_summaries() or (loads and (last is None or last.seen < loads[-1])):
+            self.refresh_gold()
 
     def prepare(self) -> LoadPlan:
         self.wh.begin()
-        snap = self.wh.snapshot()
         options = LoadOptions(
             processed_at=F.lit(self.now).cast("timestamp"),
             ingest_date=F.lit(self.now.date()),
@@ -118,106 +131,120 @@ class Loader:
             run_id=self.run_id,
             origem=self.origem,
         )
-        plan = LoadPlan(self.landing, snap.ledger, snap.facts, self.catalog, options)
-        self.reg_commit = self.wh.next_commit()
-        decisions = self.wh.write_staging(plan.decisions, "decisions", self.reg_commit)
-        plan.use_staged(decisions=decisions)
-        self.plan = plan
-        return plan
+        snap = self.wh.snapshot()
+        self.plan = self.plan_type(self.landing, snap.ledger, snap.facts, self.catalog, options)
+        self._decided(snap)
+        return self.plan
+
+    def _decided(self, snap) -> None:
+        self.plan.use_staged(decisions=self.wh.write_staging(self.plan.decisions, "decisions"))
+        self.seen = snap.seen
+
+    def decide_again(self) -> None:
+        """Take into account what other loads have committed since the last decisions."""
+        snap = self.wh.snapshot()
+        self.plan.renew(snap.ledger, snap.facts)
+        self._decided(snap)
 
     def register(self) -> None:
         """Append 'processando' ledger rows for contents never registered."""
         plan = self.plan
-        if plan.decisions.where(F.col("decisao") == DECISION_NEW).limit(1).count() == 0:
-            self.load_commit = self.reg_commit
-            return
-        reg = plan.registration().select(
-            "sha256", "file_id", "original_name", "origem", "size_bytes", "received_at",
-            F.lit(None).cast("string").alias("bronze_uri"), "flow_run_id", "status",
-            F.lit(None).cast("int").alias("linhas_total"),
-            F.lit(None).cast("int").alias("linhas_validas"),
-            F.lit(None).cast("int").alias("linhas_rejeitadas"),
-        )
-        self.wh.write_part(reg.select(*[f.name for f in LEDGER.fields]), "ledger_events", self.reg_commit)
-        self.wh.mark_committed(self.reg_commit, "register")
-        self.load_commit = self.reg_commit + 1
+        while not plan.decisions.where(F.col("decisao") == DECISION_NEW).isEmpty():
+            reg = plan.registration().select(
+                "sha256", "file_id", "original_name", "origem", "size_bytes", "received_at",
+                F.lit(None).cast("string").alias("bronze_uri"), "flow_run_id", "status",
+                F.lit(None).cast("int").alias("linhas_total"),
+                F.lit(None).cast("int").alias("linhas_validas"),
+                F.lit(None).cast("int").alias("linhas_rejeitadas"),
+            )
+            self.wh.write_part(reg.select(*LEDGER.fieldNames()), "ledger_events")
+            number = self.wh.commit("register", self.seen, DECIDING)
+            if number is not None:
+                self.seen = number
+                return
+            self.decide_again()
 
     def archive(self) -> DataFrame:
-        """Copy each processed content to its archive key; returns what was written."""
-        plan = self.plan
-        content = plan.processed_content().select("sha256", "content")
-        written = write_archive(plan.archive_paths(), content, self.archive_root)
-        self.archived = self.wh.write_staging(written, "archive", self.load_commit)
+        """Copy each processed content to its archive key; returns one row for each object."""
+        self.archived = self.wh.write_staging(self.write_archive(self.plan.content_to_archive(), self.archive_root), "archive")
         return self.archived
 
     def load(self) -> None:
-        """Write facts, quarantine rows, closed ledger rows and outcomes; commit."""
+        """Write facts, quarantine rows, closed ledger rows and outcomes; commit.
+
+        The records are parsed and classified once.  If another load commits first,
+        only what is new is worked out again.
+        """
         plan = self.plan
-        k = self.load_commit
-        staged = self.wh.write_staging(plan.classified(), "classified", k)
-        plan.release()
+        staged = self.wh.write_staging(plan.classified(), "classified")
+        plan.release_classified()
         plan.use_staged(classified=staged)
         now = F.lit(self.now).cast("timestamp")
+        while self.load_commit is None:
+            new_facts = plan.insert_if_absent().select(
+                row_key(F.col("file_id"), F.col("linha_origem")).alias("venda_sk"),
+                *[F.col(c) for c in ("file_id", "origem", "filial", "categoria", "produto", "venda_id_origem",
+                                     "data_venda", "quantidade", "valor_unitario", "valor_total", "linha_origem")],
+                now.alias("ingested_at"),
+            )
+            self.wh.write_part(new_facts.select(*FACTS.fieldNames()), "facts")
 
-        new_facts = plan.insert_if_absent().select(
-            row_key(F.col("file_id"), F.col("linha_origem")).alias("venda_sk"),
-            *[F.col(c) for c in ("file_id", "origem", "filial", "categoria", "produto", "venda_id_origem",
-                                 "data_venda", "quantidade", "valor_unitario", "valor_total", "linha_origem")],
-            now.alias("ingested_at"),
-        )
-        self.wh.write_part(new_facts.select(*[f.name for f in FACTS.fields]), "facts", k)
-
-        new_rejects = plan.rejected_rows().select(
-            row_key(F.lit("quarantine"), F.col("file_id"), F.col("linha_origem")).alias("id"),
-            "file_id", "linha_origem", "payload_raw", "motivo", "detalhe", now.alias("rejected_at"),
-        )
-        self.wh.write_part(new_rejects.select(*[f.name for f in REJECTS.fields]), "rejects", k)
+            new_rejects = plan.rejected_rows().select(
+                row_key(F.lit("quarantine"), F.col("file_id"), F.col("linha_origem")).alias("id"),
+                "file_id", "linha_origem", "payload_raw", "motivo", "detalhe", now.alias("rejected_at"),
+            )
+            self.wh.write_part(new_rejects.select(*REJECTS.fieldNames()), "rejects")
 
-        closed = plan.ledger_after().join(plan.processed.select("sha256"), "sha256", "left_semi")
-        self.wh.write_part(closed.select(*[f.name for f in LEDGER.fields]), "ledger_events", k)
-        self.wh.write_part(plan.outcomes().select(*OUTCOMES.fieldNames()), "outcomes", k)
-        self.wh.mark_committed(k, "load", self.epoch)
+            closed = plan.ledger_after().join(plan.processed.select("sha256"), "sha256", "left_semi")
+            self.wh.write_part(closed.select(*LEDGER.fieldNames()), "ledger_events")
+            self.wh.write_part(plan.outcomes().select(*OUTCOMES.fieldNames()), "outcomes")
+            self.load_commit = self.wh.commit("load", self.seen, DECIDING, epoch=self.epoch)
+            if self.load_commit is None:
+                self.decide_again()
+        plan.release()
 
-    def refresh_gold(self, summaries_of: Optional[List[int]] = None) -> DataFrame:
-        """Recompute the indicator layer from one snapshot of the committed facts
-        and publish the per-arrival summaries of the loads in ``summaries_of``.
+    def refresh_gold(self) -> DataFrame:
+        """Bring the indicators up to the last load and publish the summaries that are due.
 
         The partial sums per (branch, category, product) are kept with each
         refresh; the next refresh adds only the facts of loads committed since,
         so its cost follows the new facts, not the whole table.
         """
-        commits = self.wh.commits()
-        golds = self.wh.commits(kinds=["gold"])
-        previous = golds[-1] if golds else None
-        base_path = self.wh.committed_part("gold_base", previous) if previous else None
-        if previous is not None and self.wh.exists(base_path):
-            loads = [c for c in self.wh.commits(kinds=["load"]) if c > previous]
-            new_facts = self.wh.read_parts("facts", FACTS, loads)
-            base = marts.merge_bases(self.spark.read.parquet(base_path), marts.base_aggregate(new_facts))
-        else:
-            base = marts.base_aggregate(self.wh.snapshot(commits).facts)
-        return self.publish_gold(base, summaries_of)
+        gold = None
+        while gold is None:
+            last, seen = self.wh.last_gold(), len(self.wh.log())
+            if last is None:
+                base = marts.base_aggregate(self.wh.snapshot().facts)
+            else:
+                loads = [n for n in self.wh.commits(kinds=["load"]) if n > last.seen]
+                added = marts.base_aggregate(self.wh.read_parts("facts", FACTS, loads))
+                base = marts.merge_bases(self.wh.gold_table("gold_base"), added)
+            gold = self.publish_gold(base, seen)
+        return gold
 
     def rebuild_gold(self) -> DataFrame:
         """Replace the stored indicators by ones computed from all facts, trusting
         no earlier sum; returns the rows that were wrong, with both values."""
-        before = self.wh.latest_gold()
-        right = self.publish_gold(marts.base_aggregate(self.wh.snapshot().facts))
+        right = None
+        while right is None:
+            before, tables = self.wh.latest_gold(), self.wh.snapshot()
+            right = self.publish_gold(marts.base_aggregate(tables.facts), tables.seen)
         return marts.changes(before, right) if before is not None else marts.changes(right.limit(0), right)
 
-    def publish_gold(self, base: DataFrame, summaries_of: Optional[List[int]] = None) -> DataFrame:
-        """Store the indicators that follow from ``base`` as the current ones."""
+    def publish_gold(self, base: DataFrame, seen: Optional[int] = None) -> Optional[DataFrame]:
+        """Store the indicators that follow from ``base``, the sums over all facts as of
+        commit ``seen``, and a summary for each arrival of the loads that have none yet.
+        Returns None if another load or refresh came first."""
         self.wh.begin()
-        k = self.wh.next_commit()
-        base = self.wh.write_staging(base, "gold_base", k)
-        self.wh.write_part(base, "gold_base", k)
-        gold = self.wh.write_staging(marts.gold_from_base(base), "gold", k)
-        self.wh.write_part(gold, "gold", k)
-        if summaries_of:
-            outcomes = self.wh.read_parts("outcomes", OUTCOMES, summaries_of).drop("commit")
-            self.wh.write_part(summaries(outcomes, gold), "summaries", k)
-        self.wh.mark_committed(k, "gold")
-        return gold
+        seen = len(self.wh.log()) if seen is None else seen
+        due = [n for n in self.wh.loads_without_summaries() if n <= seen]
+        base = self.wh.write_staging(base, "gold_base")
+        self.wh.write_part(base, "gold_base")
+        gold = self.wh.write_staging(marts.gold_from_base(base), "gold")
+        self.wh.write_part(gold, "gold")
+        if due:
+            self.wh.write_part(summaries(self.wh.read_parts("outcomes", OUTCOMES, due), gold), "summaries")
+        return gold if self.wh.commit("gold", seen, INDICATING, summarised=due) else None
 
     # -- whole run -----------------------------------------------------------------
 
@@ -229,9 +256,8 @@ class Loader:
         self.register()
         self.archive()
         self.load()
-        self.refresh_gold(summaries_of=[self.load_commit])
-        outcomes = self.wh.read_parts("outcomes", OUTCOMES, [self.load_commit]).drop("commit")
-        return LoadResult(self.load_commit, outcomes)
+        self.refresh_gold_if_behind()
+        return LoadResult(self.load_commit, self.wh.read_parts("outcomes", OUTCOMES, [self.load_commit]))
 
 
 def summaries(outcomes: DataFrame, gold: DataFrame) -> DataFrame:

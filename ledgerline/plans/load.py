@@ -41,6 +41,8 @@ FACT_COLUMNS = [
 ]
 
 
+#: What is carried from a file to each of its records.
+RECORD_KEYS = ("sha256", "file_id", "origem", "path", "modification_time")
 # Columns of the classified records that the load's results read.
 CLASSIFIED_COLUMNS = [
     "sha256", "file_id", "origem", "path", "modification_time", "linha_origem",
@@ -108,18 +110,28 @@ class LoadPlan:
         # Content is read once for hashing and the UTF-8 check; only metadata
         # flows through the dedup joins.  The metadata is small and is cached,
         # so the bytes are hashed once however many results use it.
-        fp = files.fingerprints(landing, with_utf8=True).persist()
+        fp = self.fingerprint(landing).persist()
         self._fp = fp
         self.fingerprints = fp.drop("utf8_ok")
         self._classified = None
+        self._renewed = False
         self._decide(files.file_decisions(fp, ledger))
 
+    def fingerprint(self, landing: DataFrame) -> DataFrame:
+        """Hash, size and names of each arrival, and whether it is UTF-8."""
+        return files.fingerprints(landing, with_utf8=True)
+
     def _decide(self, decisions: DataFrame) -> None:
         self.decisions = decisions
         self.processed = files.processed_arrivals(decisions)
         if self.options.origem is not None:
             self.processed = self.processed.withColumn("origem", F.lit(self.options.origem))
 
+    def renew(self, ledger: DataFrame, facts: DataFrame) -> None:
+        """Decide again on later tables.  Contents that other loads have finished drop out."""
+        self.ledger, self.facts, self._renewed = ledger, facts, True
+        self._decide(files.file_decisions(self._fp, ledger))
+
     def use_staged(self, decisions: DataFrame = None, classified: DataFrame = None) -> "LoadPlan":
         """Replace computed intermediates by copies already written, so later
         results read them instead of recomputing from the landing bytes."""
@@ -133,7 +145,7 @@ class LoadPlan:
 
     def processed_content(self) -> DataFrame:
         """Landing rows of the processed arrivals, with their bytes."""
-        keys = broadcast_if_small(self.processed.select("path", "modification_time", "sha256", "file_id", "origem"))
+        keys = broadcast_if_small(self.processed.select("path", "modification_time", "sha256", "file_id", "origem", "original_name"))
         joined = self.landing.select("path", "modification_time", "content").join(
             keys, ["path", "modification_time"]
         )
@@ -143,6 +155,10 @@ class LoadPlan:
     def archive_paths(self) -> DataFrame:
         return files.archive_paths(self.processed, self.options.ingest_date, self.options.archive_bucket)
 
+    def content_to_archive(self) -> DataFrame:
+        """Each processed content with its archive key; exact copies of a landing row repeat it."""
+        return files.archive_paths(self.processed_content(), self.options.ingest_date, self.options.archive_bucket, keep=("content",))
+
     def registration(self) -> DataFrame:
         """Ledger entries for contents never registered (status 'processando')."""
         reg = files.ledger_registration(self.fingerprints, self.ledger, self.processed_at)
@@ -150,15 +166,17 @@ class LoadPlan:
 
     # -- records ---------------------------------------------------------------
 
+    def records(self) -> DataFrame:
+        """Raw records of the processed arrivals, with RECORD_KEYS."""
+        return parse_records(self.processed_content(), keep=RECORD_KEYS)
+
     def classified(self) -> DataFrame:
         """Classified records of the processed arrivals, one row per (sha256, record)."""
         if self._classified is not None:
+            if self._renewed:
+                return self._classified.join(self.processed.select("sha256"), "sha256", "left_semi")
             return self._classified
-        records = parse_records(
-            self.processed_content(),
-            keep=("sha256", "file_id", "origem", "path", "modification_time"),
-        )
-        classified = validation.classify(records, self.catalog, arrival_keys=("sha256",))
+        classified = validation.classify(self.records(), self.catalog, arrival_keys=("sha256",))
         # Exact copies of one landing row yield identical records; keep one.
         # Every result of the load reads these rows, so only the columns they
         # need are kept (spilling to disk if needed) instead of parsing twice.
@@ -171,11 +189,15 @@ class LoadPlan:
         weakref.finalize(result, self.release).atexit = False
         return result
 
+    def release_classified(self) -> None:
+        """Drop the cached records."""
+        if self._classified is not None:
+            self._classified.unpersist()
+
     def release(self) -> None:
         """Drop the cached intermediates of this plan."""
         self._fp.unpersist()
-        if self._classified is not None:
-            self._classified.unpersist()
+        self.release_classified()
 
     def valid_sales(self) -> DataFrame:
         return typed_valid(self.classified())

@@ -8,9 +8,10 @@ what the load produced.  The warehouse lives under the session's
 """
 
 import uuid
+from concurrent.futures import ThreadPoolExecutor
 from datetime import datetime, timezone
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ledgerline.operators import marts
@@ -122,11 +123,16 @@ def load_missed_files(spark: SparkSession, folder: str) -> DataFrame:
     return both.select("path", "modification_time", "sha256", "avisado", "status", "validas", "rejeitadas", "total")
 
 
+def arrival_month() -> Column:
+    """The first day of the month of arrival, in UTC whatever the session's time zone."""
+    return F.trunc(F.to_date(F.to_utc_timestamp("modification_time", F.current_timezone())), "month")
+
+
 def load_by_month(spark: SparkSession, folder: str) -> Warehouse:
     """A warehouse after one load for each calendar month of arrivals, oldest first."""
     t = TableFolder(spark, folder)
     wh = new_warehouse(spark, folder)
-    month = F.trunc(F.to_date("modification_time"), "month")
+    month = arrival_month()
     for row in t.landing().select(month.alias("month")).distinct().orderBy("month").collect():
         Loader(wh, t.landing().where(month == F.lit(row["month"])), t.catalog()).run()
     return wh
@@ -135,7 +141,12 @@ def load_by_month(spark: SparkSession, folder: str) -> Warehouse:
 def ingest_split_batches(spark: SparkSession, folder: str) -> DataFrame:
     """Load month by month; per content its ledger counts and what is stored of it.
     The tables end as they do after one load of everything."""
-    tables = load_by_month(spark, folder).snapshot()
+    return stored_by_content(load_by_month(spark, folder))
+
+
+def stored_by_content(wh: Warehouse) -> DataFrame:
+    """Per content its ledger counts and what is stored of it."""
+    tables = wh.snapshot()
     facts = tables.facts.groupBy("file_id").agg(F.count("*").alias("fatos"), F.sum("valor_total").alias("faturamento"))
     rejects = tables.rejects.groupBy("file_id").agg(F.count("*").alias("rejeitados"))
     zero = F.lit(0)
@@ -145,10 +156,32 @@ def ingest_split_batches(spark: SparkSession, folder: str) -> DataFrame:
         F.coalesce("rejeitados", zero).alias("rejeitados"))
 
 
+def overlapping_loads(spark: SparkSession, folder: str) -> DataFrame:
+    """Run a load for each month, each over all arrivals up to its end, and the last one twice, all at
+    the same time.  Per content what is stored of it, and how many of the loads finished it."""
+    t = TableFolder(spark, folder)
+    wh = new_warehouse(spark, folder)
+    month = arrival_month()
+    months = [r["month"] for r in t.landing().select(month.alias("month")).distinct().orderBy("month").collect()]
+
+    def load(last) -> DataFrame:
+        own = Warehouse.open(spark, wh.root)
+        return Loader(own, t.landing().where(month <= F.lit(last)), t.catalog()).run().outcomes
+
+    loads = months + months[-1:]
+    with ThreadPoolExecutor(max(1, len(loads))) as together:
+        outcomes = list(together.map(load, loads))
+    finished = spark.createDataFrame([], "sha256 string, carga int")
+    for number, outcome in enumerate(outcomes):
+        finished = finished.union(outcome.where("status = 'ok'").select("sha256", F.lit(number)))
+    counts = finished.distinct().groupBy("sha256").agg(F.count("*").alias("cargas_ok"))
+    return stored_by_content(wh).join(counts, "sha256", "left").withColumn("cargas_ok", F.coalesce("cargas_ok", F.lit(0)))
+
+
 def summary_history(spark: SparkSession, folder: str) -> DataFrame:
     """Load month by month and list every summary that the loads published, newest arrival first."""
     log = load_by_month(spark, folder).table("summaries", SUMMARIES)
-    return log.select(F.date_format("modification_time", "yyyy-MM").alias("carga"), "path", "modification_time", "file_id", "duplicado",
+    return log.select(F.date_format(arrival_month(), "yyyy-MM").alias("carga"), "path", "modification_time", "file_id", "duplicado",
                       "validas", "rejeitadas", "faturamento_total", "quantidade_vendas", "ticket_medio",
                       ).orderBy(F.desc("modification_time"), F.desc("path"))
 

@@ -3,26 +3,25 @@ ledger, facts and quarantine consistent.
 
 Layout under a root folder (any Hadoop-compatible URI):
 
-* ``manifest/``                 the folder of the base tables the warehouse starts from
-* ``commits/commit=N/``         one marker row per committed write, written last
-* ``ledger_events/commit=N/``   ledger rows registered or closed by commit N
-* ``facts/commit=N/``           facts appended by commit N
-* ``rejects/commit=N/``         quarantine rows appended by commit N
-* ``outcomes/commit=N/``        per-arrival results of the load of commit N
-* ``summaries/commit=N/``       per-arrival summaries published after commit N
-* ``gold/commit=N/``            indicator layer recomputed after commit N
-* ``staging/commit=N/<name>/``  intermediates written once to cut lineage
-
-Parts lie one level deeper, in ``attempt=<id>/``.  A commit's marker names the
-attempt whose parts it publishes, and every commit starts a new attempt.  So what
-a stopped load has left behind never becomes visible, also when a later load uses
-the same commit number.  Commits are numbered from the last committed number, not
-from a stream's batch id, so a new stream checkpoint cannot reuse a number.  This
-assumes one writer per warehouse.
+* ``manifest/``                   the folder of the base tables the warehouse starts from
+* ``commits/<number>.json``       one marker for each commit, written last and never replaced
+* ``<table>/attempt=<id>/``       the part of a table that one attempt wrote
+* ``staging/<id>/<name>/``        intermediates written once to cut lineage
+
+The tables are ledger_events, facts, rejects, outcomes, summaries, gold and
+gold_base.  A commit's marker names the attempt whose parts it publishes, so what
+a stopped load has left behind never becomes visible.
+
+Loads may overlap.  Each works on the tables as of some commit and then tries to
+publish the next one.  Of several writers only one gets a number.  The others see
+what it has changed: if that bears on their own results, they make these again
+from the new tables, else they take the next number.
 """
 
+import json
 import uuid
-from dataclasses import dataclass
+from dataclasses import dataclass, field
+from datetime import datetime, timezone
 from typing import List, Optional
 
 from pyspark.errors import AnalysisException
@@ -31,28 +30,45 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from ledgerline.schemas import FACTS, LEDGER, REJECTS
+from ledgerline.sources.markers import MarkerFolder
 from ledgerline.sources.tables import read_table
 
-COMMIT_SCHEMA = "kind string, epoch string, created_at timestamp, attempt string, commit int"
+
+@dataclass(frozen=True)
+class Commit:
+    """What one marker says."""
+
+    number: int
+    kind: str
+    attempt: str
+    tables: List[str]
+    #: The last commit whose tables this one was made from.
+    seen: int
+    epoch: Optional[str] = None
+    #: The loads whose summaries this commit publishes.
+    summarised: List[int] = field(default_factory=list)
+    created_at: str = ""
 
 
 @dataclass
 class Snapshot:
-    """Tables as of a set of committed numbers."""
+    """Tables as of a commit."""
 
     ledger: DataFrame
     facts: DataFrame
     rejects: DataFrame
-    commits: List[int]
+    seen: int
 
 
 class Warehouse:
-    """Reader and writer of the loader's tables under ``root``."""
+    """Reader and writer of the loader's tables under ``root``; one object for each load at a time."""
 
     def __init__(self, spark: SparkSession, root: str, base_folder: str):
         self.spark = spark
         self.root = root.rstrip("/")
         self.base_folder = base_folder
+        self.markers = MarkerFolder(spark, self.path("commits"))
+        self._log: List[Commit] = []
         self.begin()
 
     # -- creation ------------------------------------------------------------
@@ -79,72 +95,72 @@ class Warehouse:
     def begin(self) -> None:
         """Start a new attempt: parts written before it and not committed stay invisible."""
         self.attempt = uuid.uuid4().hex
+        self._written: List[str] = []
 
-    def _commit_rows(self) -> DataFrame:
-        try:
-            return self.spark.read.schema(COMMIT_SCHEMA).parquet(self.path("commits"))
-        except AnalysisException as exc:
-            if "PATH_NOT_FOUND" in str(exc):
-                return self.spark.createDataFrame([], COMMIT_SCHEMA)
-            raise
+    def log(self) -> List[Commit]:
+        """All commits; number N stands at N - 1.  Reads only the markers that are new."""
+        while (text := self.markers.read(f"{len(self._log) + 1:010d}.json")) is not None:
+            self._log.append(Commit(**json.loads(text)))
+        return list(self._log)
 
     def commits(self, kinds=None) -> List[int]:
-        """Committed numbers (of the given kinds), ascending.  Metadata only."""
-        rows = self._commit_rows()
-        if kinds:
-            rows = rows.where(F.col("kind").isin(*kinds))
-        return sorted(r["commit"] for r in rows.select("commit").distinct().collect())
+        """Committed numbers (of the given kinds), ascending."""
+        return [c.number for c in self.log() if not kinds or c.kind in kinds]
 
     def committed_epochs(self) -> List[str]:
-        rows = self._commit_rows().where(F.col("epoch").isNotNull()).select("epoch").distinct().collect()
-        return sorted(r["epoch"] for r in rows)
-
-    def next_commit(self) -> int:
-        done = self.commits()
-        return (done[-1] + 1) if done else 1
-
-    def mark_committed(self, commit: int, kind: str, epoch: Optional[str] = None) -> None:
-        """Write the commit marker; everything written under ``commit`` becomes visible."""
-        row = self.spark.createDataFrame([(kind, epoch, self.attempt)], "kind string, epoch string, attempt string")
-        row.withColumn("created_at", F.current_timestamp()).write.mode("overwrite").parquet(
-            self.path("commits", f"commit={commit}"))
-        self.begin()
+        return sorted({c.epoch for c in self.log() if c.epoch is not None})
 
-    def published(self, commits: List[int]) -> List[str]:
-        """The attempts that the markers of ``commits`` name."""
-        rows = self._commit_rows().where(F.col("commit").isin(*commits)).select("attempt").distinct()
-        return [r["attempt"] for r in rows.collect()]
+    def commit(self, kind: str, seen: int, conflicts=(), epoch: Optional[str] = None, summarised=()) -> Optional[int]:
+        """Publish what this attempt has written and return the commit's number.
 
-    def committed_part(self, table: str, commit: int) -> str:
-        """The folder of a table's part that a commit has published."""
-        return self.path(table, f"commit={commit}", f"attempt={self.published([commit])[0]}")
+        Publishes nothing and returns None if a commit of a kind in ``conflicts`` has
+        come after ``seen``, the last one that the written parts take into account.
+        """
+        while True:
+            log = self.log()
+            if any(c.kind in conflicts for c in log[seen:]):
+                self.begin()
+                return None
+            made = Commit(len(log) + 1, kind, self.attempt, self._written, seen, epoch, list(summarised),
+                          datetime.now(timezone.utc).isoformat())
+            if self.markers.create(f"{made.number:010d}.json", json.dumps(vars(made))):
+                self.begin()
+                return made.number
 
     # -- tables ------------------------------------------------------------------
 
-    def write_part(self, df: DataFrame, table: str, commit: int) -> None:
-        """Write one table's part of an uncommitted commit."""
-        df.write.mode("overwrite").parquet(self.path(table, f"commit={commit}", f"attempt={self.attempt}"))
+    def write_part(self, df: DataFrame, table: str) -> None:
+        """Write this attempt's part of a table."""
+        df.write.mode("overwrite").parquet(self.path(table, f"attempt={self.attempt}"))
+        self._written.append(table)
 
-    def write_staging(self, df: DataFrame, name: str, commit: int) -> DataFrame:
+    def write_staging(self, df: DataFrame, name: str) -> DataFrame:
         """Write an intermediate once and read it back, cutting its lineage."""
-        target = self.path("staging", f"commit={commit}", name)
-        df.write.mode("overwrite").parquet(target)
-        return self.spark.read.parquet(target)
+        target = self.path("staging", uuid.uuid4().hex, name)
+        df.write.parquet(target)
+        return self.spark.read.schema(df.schema).parquet(target)
+
+    def _parts(self, table: str, commits) -> List[Commit]:
+        wanted = set(commits)
+        return [c for c in self.log() if c.number in wanted and table in c.tables]
 
     def read_parts(self, table: str, schema, commits: List[int]) -> DataFrame:
-        """Rows of the committed parts of a table; the filter on the partition
-        columns prunes uncommitted or later directories before any file is read."""
-        full = T.StructType(schema.fields + [T.StructField("commit", T.IntegerType()), T.StructField("attempt", T.StringType())])
-        empty = self.spark.createDataFrame([], full).drop("attempt")
-        if not commits:
-            return empty
-        try:
-            df = self.spark.read.schema(full).parquet(self.path(table))
-        except AnalysisException as exc:
-            if "PATH_NOT_FOUND" in str(exc):
-                return empty
-            raise
-        return df.where(F.col("attempt").isin(*self.published(commits))).drop("attempt")
+        """Rows of a table that the given commits have published."""
+        parts = self._parts(table, commits)
+        if not parts:
+            return self.spark.createDataFrame([], schema)
+        return self.spark.read.schema(schema).parquet(*(self.path(table, f"attempt={c.attempt}") for c in parts))
+
+    def _ledger_events(self, seen: int) -> DataFrame:
+        """Ledger rows with the number of the commit that published them."""
+        parts = self._parts("ledger_events", range(1, seen + 1))
+        if not parts:
+            return self.spark.createDataFrame([], LEDGER).withColumn("commit", F.lit(0))
+        # The numbers are metadata: one small row for each commit.
+        numbers = self.spark.createDataFrame([(c.attempt, c.number) for c in parts], "attempt string, commit int")
+        rows = (self.spark.read.schema(T.StructType(LEDGER.fields + [T.StructField("attempt", T.StringType())]))
+                .option("basePath", self.path("ledger_events")).parquet(*(self.path("ledger_events", f"attempt={c.attempt}") for c in parts)))
+        return rows.join(F.broadcast(numbers), "attempt").drop("attempt")
 
     def exists(self, path: str) -> bool:
         """Whether a written dataset is present at ``path`` (its _SUCCESS marker)."""
@@ -156,33 +172,44 @@ class Warehouse:
                 return False
             raise
 
-    def snapshot(self, commits: List[int] = None) -> Snapshot:
-        """Ledger, facts and quarantine as of the committed numbers.
+    def snapshot(self) -> Snapshot:
+        """Ledger, facts and quarantine as of the last commit.
 
         The ledger is the base ledger overlaid by ledger events, the latest
         event per content winning; facts and rejects are the base rows plus
         every committed part.
         """
-        commits = self.commits() if commits is None else commits
+        seen = len(self.log())
+        commits = range(1, seen + 1)
         base_ledger = read_table(self.spark, self.base_folder, "file_ledger").withColumn("commit", F.lit(0))
-        events = self.read_parts("ledger_events", LEDGER, commits)
-        ledger_all = base_ledger.unionByName(events)
-        cols = [f.name for f in LEDGER.fields]
+        ledger_all = base_ledger.unionByName(self._ledger_events(seen))
+        cols = LEDGER.fieldNames()
         latest = ledger_all.groupBy("sha256").agg(
             F.max_by(F.struct(*[c for c in cols if c != "sha256"]), F.col("commit")).alias("_row"))
         ledger = latest.select("sha256", "_row.*").select(*cols)
-        facts = read_table(self.spark, self.base_folder, "sale_facts").unionByName(
-            self.read_parts("facts", FACTS, commits).drop("commit"))
-        rejects = read_table(self.spark, self.base_folder, "sale_rejects").unionByName(
-            self.read_parts("rejects", REJECTS, commits).drop("commit"))
-        return Snapshot(ledger, facts, rejects, commits)
+        facts = read_table(self.spark, self.base_folder, "sale_facts").unionByName(self.read_parts("facts", FACTS, commits))
+        rejects = read_table(self.spark, self.base_folder, "sale_rejects").unionByName(self.read_parts("rejects", REJECTS, commits))
+        return Snapshot(ledger, facts, rejects, seen)
 
     def table(self, name: str, schema: T.StructType) -> DataFrame:
         """All committed parts of an output table (outcomes, summaries)."""
-        return self.read_parts(name, schema, self.commits()).drop("commit")
+        return self.read_parts(name, schema, self.commits())
+
+    # -- indicators -----------------------------------------------------------------
+
+    def last_gold(self) -> Optional[Commit]:
+        """The commit that holds the current indicators."""
+        return next((c for c in reversed(self.log()) if c.kind == "gold"), None)
+
+    def gold_table(self, name: str) -> Optional[DataFrame]:
+        """The current ``gold`` or ``gold_base`` table."""
+        last = self.last_gold()
+        return self.spark.read.parquet(self.path(name, f"attempt={last.attempt}")) if last else None
 
     def latest_gold(self) -> Optional[DataFrame]:
-        gold = self.commits(kinds=["gold"])
-        if not gold:
-            return None
-        return self.spark.read.parquet(self.committed_part("gold", gold[-1]))
+        return self.gold_table("gold")
+
+    def loads_without_summaries(self) -> List[int]:
+        log = self.log()
+        done = {n for c in log for n in c.summarised}
+        return [c.number for c in log if c.kind == "load" and c.number not in done]

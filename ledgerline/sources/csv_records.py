@@ -57,6 +57,16 @@ def is_utf8(content: Column) -> Column:
     return F.is_valid_utf8(content.cast("string"))
 
 
+def split_records(text: Column) -> Column:
+    """Array of the records in a text, without empty lines."""
+    return F.filter(F.regexp_extract_all(text, F.lit(RECORD_PATTERN), 1), lambda r: r != "")
+
+
+def header_names(record: Column) -> Column:
+    """The cells of a header record."""
+    return F.transform(split_cells(record), unquote)
+
+
 def parse_records(files: DataFrame, keep=("path", "modification_time"), content="content") -> DataFrame:
     """One row per data record of every file with valid UTF-8 content.
 
@@ -64,32 +74,31 @@ def parse_records(files: DataFrame, keep=("path", "modification_time"), content=
     result has those columns, ``linha_origem`` (header = 1) and the seven sale
     fields as nullable strings exactly as written.
     """
-    keep = list(keep)
-    text = file_text(F.col(content))
-    records = F.filter(F.regexp_extract_all(text, F.lit(RECORD_PATTERN), 1), lambda r: r != "")
-    per_file = files.where(is_utf8(F.col(content))).select(*keep, records.alias("_records"))
+    # The records are bound to a name inside the generator, so a file is split once.
+    parts = F.transform(F.array(split_records(file_text(F.col(content)))), lambda records: F.struct(
+        header_names(F.get(records, 0)).alias("_header"),
+        F.slice(records, 2, F.greatest(F.size(records) - 1, F.lit(0))).alias("_data"),
+        F.lit(2).alias("_first")))
+    return bind_records(files.where(is_utf8(F.col(content))).select(*keep, F.inline(parts)), keep)
+
 
-    header = F.transform(split_cells(F.col("_records")[0]), unquote)
+def bind_records(parts: DataFrame, keep) -> DataFrame:
+    """Records with their cells bound to the sale fields.
+
+    ``parts`` has the ``keep`` columns, ``_header`` (the file's column names),
+    ``_data`` (an array of records) and ``_first`` (the ordinal of the first of them).
+    """
     # Position (1-based) of the last header cell with each field name, NULL if absent.
     positions = []
     for name in SALE_FIELDS:
         from_end = F.array_position(F.reverse(F.col("_header")), F.lit(name))
-        positions.append(
-            F.when(from_end > 0, F.size(F.col("_header")) - from_end + 1).alias(f"_pos_{name}")
-        )
-    bound = per_file.where(F.size("_records") > 1).select(
-        *keep, header.alias("_header"), F.col("_records")
-    ).select(*keep, *positions, F.col("_records"))
-
-    exploded = bound.select(
-        *keep,
-        *[F.col(f"_pos_{n}") for n in SALE_FIELDS],
-        F.posexplode(F.slice("_records", 2, F.size("_records") - 1)).alias("_i", "_record"),
-    )
+        positions.append(F.when(from_end > 0, F.size(F.col("_header")) - from_end + 1).alias(f"_pos_{name}"))
+    exploded = parts.select(*keep, *positions, "_first", "_data").select(
+        *keep, *[F.col(f"_pos_{n}") for n in SALE_FIELDS], "_first", F.posexplode("_data").alias("_i", "_record"))
     cells = exploded.select(
         *keep,
         *[F.col(f"_pos_{n}") for n in SALE_FIELDS],
-        (F.col("_i") + 2).cast("int").alias("linha_origem"),
+        (F.col("_i") + F.col("_first")).cast("int").alias("linha_origem"),
         split_cells(F.col("_record")).alias("_cells"),
     )
     fields = []

@@ -44,24 +44,21 @@ def _list(root: str, whole_trees: bool):
     return run
 
 
-def _read(root: str, scheme: str):
+def read_objects(root: str, scheme: str, entries):
+    """Batches of arrivals for objects given by ``path`` and ``modified_ns``."""
     schema = pa.schema([("path", pa.string()), ("modification_time", pa.timestamp("us", "UTC")), ("length", pa.int64()), ("content", pa.binary())])
-
-    def run(batches):
-        files, base = filesystem(root)
-        held, size = [], 0
-        for batch in batches:
-            for entry in batch.to_pylist():
-                with files.open_input_stream(entry["path"]) as source:
-                    content = source.read()
-                held.append({"path": scheme + entry["path"][len(base):].lstrip("/"), "length": len(content), "content": content,
-                             "modification_time": (entry["modified_ns"] or 0) // 1_000_000 * 1000})
-                size += len(content)
-                if size >= BATCH_BYTES:
-                    yield pa.RecordBatch.from_pylist(held, schema)
-                    held, size = [], 0
-        yield pa.RecordBatch.from_pylist(held, schema)
-    return run
+    files, base = filesystem(root)
+    held, size = [], 0
+    for entry in entries:
+        with files.open_input_stream(entry["path"]) as source:
+            content = source.read()
+        held.append({"path": scheme + entry["path"][len(base):].lstrip("/"), "length": len(content), "content": content,
+                     "modification_time": (entry["modified_ns"] or 0) // 1_000_000 * 1000})
+        size += len(content)
+        if size >= BATCH_BYTES:
+            yield pa.RecordBatch.from_pylist(held, schema)
+            held, size = [], 0
+    yield pa.RecordBatch.from_pylist(held, schema)
 
 
 def landed_objects(spark: SparkSession, root: str, scheme: str = "s3a://") -> DataFrame:
@@ -74,4 +71,4 @@ def landed_objects(spark: SparkSession, root: str, scheme: str = "s3a://") -> Da
     found = spark.createDataFrame([(filesystem(root)[1], True, None)], ENTRIES)
     for whole_trees in [False] * LISTED_LEVELS + [True]:
         found = found.mapInArrow(_list(root, whole_trees), ENTRIES).repartition(tasks)
-    return found.mapInArrow(_read(root, scheme), ARRIVALS)
+    return found.mapInArrow(lambda batches: read_objects(root, scheme, (e for b in batches for e in b.to_pylist())), ARRIVALS)

@@ -12,9 +12,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
 from ledgerline.plans.ingest import Loader
+from ledgerline.plans.objects import load_copy
 from ledgerline.plans.warehouse import Warehouse
 from ledgerline.schemas import LANDING, NOTICES
 from ledgerline.sources.notices import arrival_events
+from ledgerline.sources.object_stream import FORMAT, LandedObjectSource
 
 
 def _file_stream(spark: SparkSession, schema, path: str, max_files_per_trigger: int = None):
@@ -49,6 +51,27 @@ def start_ingest_stream(spark: SparkSession, wh: Warehouse, landing_path: str, c
     return writer.start()
 
 
+def start_object_stream(spark: SparkSession, wh: Warehouse, root: str, catalog: DataFrame, name: str = "objects",
+                        scheme: str = "s3a://", available_now: bool = True) -> StreamingQuery:
+    """Start loading the objects put under ``root``, each put once, whatever the object's name.
+
+    A micro-batch's objects are copied to a table of the warehouse first, so all steps
+    of its load see the same bytes when objects are replaced meanwhile.
+    """
+    spark.dataSource.register(LandedObjectSource)
+    stream = (spark.readStream.format(FORMAT).option("root", root).option("scheme", scheme)
+              .option("log", wh.path("_streams", f"{name}-listed")).load())
+
+    def load(batch: DataFrame, batch_id: int) -> None:
+        epoch = f"{name}:{batch_id}"
+        if epoch not in wh.committed_epochs():
+            load_copy(wh, batch, catalog, epoch=epoch)
+
+    writer = stream.writeStream.foreachBatch(load).option("checkpointLocation", wh.path("_streams", name))
+    writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="30 seconds")
+    return writer.start()
+
+
 def start_notice_stream(spark: SparkSession, notices_path: str, sink: str, checkpoint: str,
                         available_now: bool = True) -> StreamingQuery:
     """Flatten notification bodies continuously into a Parquet sink."""

@@ -102,7 +102,7 @@ def test_resume_after_stop_converges(spark, loaded, sf001):
     stopped.register()
     stopped.archive()
     # Facts written but never committed must stay invisible.
-    stopped.wh.write_part(wh.snapshot().facts.limit(3), "facts", stopped.load_commit)
+    stopped.wh.write_part(wh.snapshot().facts.limit(3), "facts")
     Loader(wh, t.landing(), t.catalog()).run()
     assert _state(wh) == _state(wh_one)
     assert wh.commits(kinds=["load"])
@@ -121,8 +121,8 @@ def test_leftovers_of_a_stopped_load_stay_invisible(spark, loaded, sf001, stop_a
     stopped.archive()
     write = wh.write_part
 
-    def write_then_stop(df, table, commit):
-        write(df, table, commit)
+    def write_then_stop(df, table):
+        write(df, table)
         if table == stop_after:
             raise RuntimeError("stopped")
 
