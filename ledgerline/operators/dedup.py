@@ -6,44 +6,37 @@ path, sha256) wins.  The winner of every key is found with one partial
 aggregate (hot keys combine map-side), then joined back to the valid rows.
 """
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ledgerline.schemas import DROP_ALREADY_STORED, DROP_EARLIER_FILE
 
 KEY = ["origem", "venda_id_origem"]
+ARRIVED = ("modification_time", "path", "sha256")
 
 
-def _claim(tier: int, mtime, path, sha):
-    return F.struct(
-        F.lit(tier).alias("tier"),
-        mtime.cast("timestamp").alias("modification_time"),
-        path.cast("string").alias("path"),
-        sha.cast("string").alias("sha256"),
-    )
+def _claim(order) -> Column:
+    return F.struct(F.lit(1).alias("tier"), *order)
 
 
-def key_winners(valid: DataFrame, stored_keys: DataFrame) -> DataFrame:
+def key_winners(valid: DataFrame, stored_keys: DataFrame, order=ARRIVED) -> DataFrame:
     """Per business key, the claim that wins: a stored fact (tier 0) or the
-    earliest arrival among the new valid rows (tier 1)."""
+    new valid row that comes first in ``order`` (tier 1)."""
     batch_origins = valid.select("origem").distinct()
+    no_place = [F.lit(None).cast(valid.schema[c].dataType).alias(c) for c in order]
     stored = stored_keys.select(*KEY).join(batch_origins, "origem", "left_semi").select(
-        *KEY, _claim(0, F.lit(None), F.lit(None), F.lit(None)).alias("_c")
-    )
-    incoming = valid.select(
-        *KEY, _claim(1, F.col("modification_time"), F.col("path"), F.col("sha256")).alias("_c")
-    )
+        *KEY, F.struct(F.lit(0).alias("tier"), *no_place).alias("_c"))
+    incoming = valid.select(*KEY, _claim(order).alias("_c"))
     return stored.unionByName(incoming).groupBy(*KEY).agg(F.min("_c").alias("_winner"))
 
 
-def with_drop_reason(valid: DataFrame, stored_keys: DataFrame) -> DataFrame:
+def with_drop_reason(valid: DataFrame, stored_keys: DataFrame, order=ARRIVED) -> DataFrame:
     """Add ``motivo_descarte``: 'ja_gravada' when the key is stored, else
     'arquivo_anterior' when an earlier arrival has it, else NULL (a new fact)."""
-    winners = key_winners(valid, stored_keys)
+    winners = key_winners(valid, stored_keys, order)
     joined = valid.join(winners, KEY, "left")
-    own = _claim(1, F.col("modification_time"), F.col("path"), F.col("sha256"))
     reason = (
         F.when(F.col("_winner.tier") == 0, F.lit(DROP_ALREADY_STORED))
-        .when(F.col("_winner") != own, F.lit(DROP_EARLIER_FILE))
+        .when(F.col("_winner") != _claim(order), F.lit(DROP_EARLIER_FILE))
     )
     return joined.withColumn("motivo_descarte", reason).drop("_winner")

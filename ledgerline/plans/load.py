@@ -63,8 +63,8 @@ def classify_all(landing: DataFrame, catalog: DataFrame) -> DataFrame:
     return validation.classify(all_records(landing), catalog)
 
 
-def typed_valid(classified: DataFrame) -> DataFrame:
-    """Contract columns of records that passed every rule."""
+def typed_valid(classified: DataFrame, *keep: str) -> DataFrame:
+    """Contract columns of records that passed every rule, and the columns ``keep``."""
     return classified.where(F.col("motivo").isNull()).select(
         *[c for c in ("sha256", "path", "modification_time") if c in classified.columns],
         "linha_origem",
@@ -78,6 +78,7 @@ def typed_valid(classified: DataFrame) -> DataFrame:
         F.col("t_quantidade").alias("quantidade"),
         F.col("t_valor_unitario").cast(MONEY_PRICE).alias("valor_unitario"),
         F.col("t_valor_total").cast(MONEY_TOTAL).alias("valor_total"),
+        *keep,
     )
 
 

@@ -1,14 +1,12 @@
-"""Loads whose input is a folder of objects: newly landed ones, or the raw archive."""
+"""Loads whose input is a folder of landed objects."""
 
 import uuid
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
-from ledgerline.operators.joins import broadcast_if_small
-from ledgerline.plans.ingest import OUTCOMES, Loader
+from ledgerline.plans.ingest import Loader
 from ledgerline.plans.warehouse import Warehouse
-from ledgerline.schemas import FACTS, LEDGER, REJECTS, STATUS_PROCESSING
+from ledgerline.schemas import FACTS, LEDGER, REJECTS
 from ledgerline.sources.objects import landed_objects
 
 
@@ -35,24 +33,3 @@ def write_base(ledger: DataFrame, folder: str) -> str:
     spark.createDataFrame([], FACTS).write.parquet(f"{folder}/sale_facts.parquet")
     spark.createDataFrame([], REJECTS).write.parquet(f"{folder}/sale_rejects.parquet")
     return folder
-
-
-def rebuild_from_archive(wh: Warehouse, archive_root: str, catalog: DataFrame, root: str) -> Warehouse:
-    """A new warehouse at ``root`` with the facts, quarantine and marts that follow from the archive.
-
-    Reads the archived objects and, of ``wh``, only the ledger and the log of
-    arrivals.  Contents keep their file ids and count as arriving when they first
-    did, so a business key goes to its earliest arrival again.  Objects whose bytes
-    don't have the hash in their name are left out; their files stay unfinished.
-    """
-    first = (wh.table("outcomes", OUTCOMES).groupBy("sha256").agg(F.min(F.struct("modification_time", "path")).alias("first"))
-             .select("sha256", "first.modification_time", "first.path"))
-    objects = landed_objects(wh.spark, archive_root).select(
-        F.regexp_extract("path", "([0-9a-f]{64})__[^/]*$", 1).alias("sha256"), "length", "content")
-    whole = objects.where(F.sha2("content", 256) == F.col("sha256"))
-    copy = f"{root}/arrivals/{uuid.uuid4().hex}"
-    whole.join(broadcast_if_small(first), "sha256").select("path", "modification_time", "length", "content").write.parquet(copy)
-    ledger = wh.snapshot().ledger.withColumn("status", F.lit(STATUS_PROCESSING))
-    rebuilt = Warehouse.create(wh.spark, root, write_base(ledger, f"{root}/base"))
-    Loader(rebuilt, wh.spark.read.parquet(copy), catalog).run()
-    return rebuilt

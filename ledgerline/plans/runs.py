@@ -16,10 +16,14 @@ from pyspark.sql import functions as F
 
 from ledgerline.operators import marts
 from ledgerline.operators.joins import broadcast_if_small
+from ledgerline.operators.versions import sale_versions
 from ledgerline.plans.ingest import GOLD, OUTCOMES, SUMMARIES, Loader
+from ledgerline.plans.load import LoadPlan
+from ledgerline.plans.recovery import recover
 from ledgerline.plans.warehouse import Warehouse
 from ledgerline.schemas import FACTS, MONEY_REVENUE
 from ledgerline.sources.notices import arrival_events, notice_targets
+from ledgerline.sources.objects import landed_objects
 from ledgerline.sources.tables import TableFolder
 
 
@@ -178,6 +182,27 @@ def overlapping_loads(spark: SparkSession, folder: str) -> DataFrame:
     return stored_by_content(wh).join(counts, "sha256", "left").withColumn("cargas_ok", F.coalesce("cargas_ok", F.lit(0)))
 
 
+def recover_history(spark: SparkSession, folder: str) -> DataFrame:
+    """Load every arrival, then rebuild facts, quarantine and marts from the archive, old and new, and
+    the ledger alone; per finished content, whether all of it came back."""
+    t = TableFolder(spark, folder)
+    wh = new_warehouse(spark, folder)
+    loader = Loader(wh, t.landing(), t.catalog())
+    loader.run()
+    archived = t.archive_objects.select("content").union(landed_objects(spark, loader.archive_root).select("content"))
+    return recover(wh, archived, t.catalog(), work_root(spark)).contents
+
+
+def sale_version_history(spark: SparkSession, folder: str) -> DataFrame:
+    """Store every version of each sale, from the stored facts and all valid rows of a load, and return that table."""
+    t = TableFolder(spark, folder)
+    plan = LoadPlan(t.landing(), t.ledger(), t.facts(), t.catalog())
+    history = f"{work_root(spark)}/sale_versions"
+    sale_versions(t.facts(), plan.valid_sales()).write.parquet(history)
+    plan.release()
+    return spark.read.parquet(history)
+
+
 def summary_history(spark: SparkSession, folder: str) -> DataFrame:
     """Load month by month and list every summary that the loads published, newest arrival first."""
     log = load_by_month(spark, folder).table("summaries", SUMMARIES)

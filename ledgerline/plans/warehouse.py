@@ -151,15 +151,15 @@ class Warehouse:
             return self.spark.createDataFrame([], schema)
         return self.spark.read.schema(schema).parquet(*(self.path(table, f"attempt={c.attempt}") for c in parts))
 
-    def _ledger_events(self, seen: int) -> DataFrame:
-        """Ledger rows with the number of the commit that published them."""
-        parts = self._parts("ledger_events", range(1, seen + 1))
+    def numbered_parts(self, table: str, schema, seen: int) -> DataFrame:
+        """Rows of a table as of commit ``seen``, with the number of the ``commit`` that published them."""
+        parts = self._parts(table, range(1, seen + 1))
         if not parts:
-            return self.spark.createDataFrame([], LEDGER).withColumn("commit", F.lit(0))
+            return self.spark.createDataFrame([], schema).withColumn("commit", F.lit(0))
         # The numbers are metadata: one small row for each commit.
         numbers = self.spark.createDataFrame([(c.attempt, c.number) for c in parts], "attempt string, commit int")
-        rows = (self.spark.read.schema(T.StructType(LEDGER.fields + [T.StructField("attempt", T.StringType())]))
-                .option("basePath", self.path("ledger_events")).parquet(*(self.path("ledger_events", f"attempt={c.attempt}") for c in parts)))
+        rows = (self.spark.read.schema(T.StructType(schema.fields + [T.StructField("attempt", T.StringType())]))
+                .option("basePath", self.path(table)).parquet(*(self.path(table, f"attempt={c.attempt}") for c in parts)))
         return rows.join(F.broadcast(numbers), "attempt").drop("attempt")
 
     def exists(self, path: str) -> bool:
@@ -182,7 +182,7 @@ class Warehouse:
         seen = len(self.log())
         commits = range(1, seen + 1)
         base_ledger = read_table(self.spark, self.base_folder, "file_ledger").withColumn("commit", F.lit(0))
-        ledger_all = base_ledger.unionByName(self._ledger_events(seen))
+        ledger_all = base_ledger.unionByName(self.numbered_parts("ledger_events", LEDGER, seen))
         cols = LEDGER.fieldNames()
         latest = ledger_all.groupBy("sha256").agg(
             F.max_by(F.struct(*[c for c in cols if c != "sha256"]), F.col("commit")).alias("_row"))

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from compare import assert_same, spark_rows
 from ledgerline.plans import objects
 from ledgerline.plans.ingest import Loader
+from ledgerline.plans.recovery import recover
 from ledgerline.plans.warehouse import Warehouse
 from ledgerline.schemas import LEDGER
 from ledgerline.sources.objects import landed_objects
@@ -54,7 +55,7 @@ def test_archive_gives_back_all_tables(spark, sf001, tmp_path):
     wh = Warehouse.create(spark, str(tmp_path / "wh"), objects.write_base(spark.createDataFrame([], LEDGER), str(tmp_path / "base")))
     loader = Loader(wh, t.landing(), t.catalog())
     loader.run()
-    rebuilt = objects.rebuild_from_archive(wh, loader.archive_root, t.catalog(), str(tmp_path / "new"))
+    rebuilt = recover(wh, landed_objects(spark, loader.archive_root), t.catalog(), str(tmp_path / "new")).warehouse
     before, after = wh.snapshot(), rebuilt.snapshot()
     assert before.facts.count() > 0
     assert_same(spark_rows(after.facts.drop("ingested_at")), spark_rows(before.facts.drop("ingested_at")))
