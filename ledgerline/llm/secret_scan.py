@@ -91,11 +91,14 @@ def scan_contents(versions: DataFrame, ledger: DataFrame | None = None, rules: l
 
 
 def find_secrets(versions: DataFrame, ledger: DataFrame) -> DataFrame:
-    """``versions`` with ``spans``: what ``ledger`` has found in each row's content, in order."""
+    """``versions`` with ``spans``: what ``ledger`` has found in each row's content, in order.
+
+    Repeated rows each get the spans; a column of that name is replaced.
+    """
     found = (ledger.where(F.size("spans") > 0).groupBy(F.col("blob").alias("_blob"))
              .agg(F.array_sort(F.flatten(F.collect_list("spans"))).alias("spans")))
     content = F.sha2(F.coalesce("text", F.lit("")), 256)
-    return (versions.withColumn("_content", content).join(found, F.col("_content") == F.col("_blob"), "left")
+    return (versions.drop("spans").withColumn("_content", content).join(found, F.col("_content") == F.col("_blob"), "left")
             .drop("_content", "_blob").withColumn("spans", F.coalesce("spans", F.array().cast(SPANS))))
 
 
@@ -113,8 +116,13 @@ def document_secrets(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def mask_secrets(docs: DataFrame) -> DataFrame:
-    """The documents with each secret replaced by its kind in brackets."""
-    found = find_secrets(docs, scan_contents(docs))
+    """The documents with each secret replaced by its kind in brackets.
+
+    ``n_chars``, if there is such a column, becomes the new length.  Other columns
+    stay as they are, whatever their names.
+    """
+    rows = docs.select(F.struct(*(F.col(f"`{c}`") for c in docs.columns)).alias("_row"), "text")
+    found = find_secrets(rows, scan_contents(docs))
     start = F.struct(F.lit(0).alias("at"), F.lit("").alias("out"))
 
     def cut(state: Column, span: Column) -> Column:
@@ -124,4 +132,5 @@ def mask_secrets(docs: DataFrame) -> DataFrame:
 
     masked = F.aggregate("spans", start, cut, lambda s: F.concat(s["out"], F.substring(F.col("text"), s["at"] + 1, F.length("text"))))
     text = F.when(F.size("spans") > 0, masked).otherwise(F.col("text"))
-    return found.withColumn("text", text).withColumn("n_chars", F.length("text").cast("bigint")).select(docs.columns)
+    new = {"text": F.col("text"), "n_chars": F.length("text").cast("bigint")}
+    return found.withColumn("text", text).select(*(new.get(c, F.col("_row")[c]).alias(c) for c in docs.columns))
