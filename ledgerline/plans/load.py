@@ -26,7 +26,6 @@ from ledgerline.schemas import (
     MONEY_TOTAL,
     STATUS_DONE,
     STATUS_FAILED,
-    STATUS_PROCESSING,
 )
 from ledgerline.sources.csv_records import parse_records
 
