@@ -52,21 +52,26 @@ def sales_by_product(facts: DataFrame) -> DataFrame:
 
 def base_aggregate(facts: DataFrame) -> DataFrame:
     """Revenue and sale count per (branch, category, product): the partial sums
-    every indicator rolls up from.  Facts are insert-only, so the base of new
-    facts can be added to a stored base exactly."""
+    every indicator rolls up from.  The base of new facts can be added to a stored
+    base exactly, and that of withdrawn facts taken off."""
     return facts.groupBy("filial", "categoria", "produto").agg(
         F.sum("valor_total").cast("decimal(38,2)").alias("_rev"), F.count(F.lit(1)).alias("_n")
     )
 
 
 def merge_bases(*bases: DataFrame) -> DataFrame:
-    """Sum several base aggregates into one."""
+    """Sum several base aggregates into one; groups without sales are left out."""
     out = bases[0]
     for b in bases[1:]:
         out = out.unionByName(b)
     return out.groupBy("filial", "categoria", "produto").agg(
         F.sum("_rev").cast("decimal(38,2)").alias("_rev"), F.sum("_n").cast("bigint").alias("_n")
-    )
+    ).where("_n > 0")
+
+
+def negative_base(base: DataFrame) -> DataFrame:
+    """What takes a base aggregate off when it is merged."""
+    return base.withColumns({"_rev": (-F.col("_rev")).cast("decimal(38,2)"), "_n": -F.col("_n")})
 
 
 def gold(facts: DataFrame) -> DataFrame:

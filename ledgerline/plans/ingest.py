@@ -22,7 +22,7 @@ from datetime import datetime, timezone
 from typing import Optional
 import uuid
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -75,9 +75,17 @@ GOLD = T.StructType([
 
 
 #: Commits after which it has to be decided again which files and keys are new.
-DECIDING = ("register", "load")
+DECIDING = ("register", "load", "correction")
+#: Commits that change facts.
+CHANGING = ("load", "correction")
 #: Commits after which indicators have to be computed again.
-INDICATING = ("load", "gold")
+INDICATING = (*CHANGING, "gold")
+
+
+def fact_rows(valid: DataFrame, now: Column) -> DataFrame:
+    """Typed valid records as rows of the fact table."""
+    return valid.withColumns({"venda_sk": row_key(F.col("file_id"), F.col("linha_origem")), "ingested_at": now.cast("timestamp")}
+                             ).select(*FACTS.fieldNames())
 
 
 @dataclass
@@ -118,7 +126,7 @@ class Loader:
 
     def refresh_gold_if_behind(self) -> None:
         """Refresh the indicators, and publish the summaries, of loads that stopped before it."""
-        last, loads = self.wh.last_gold(), self.wh.commits(kinds=["load"])
+        last, loads = self.wh.last_gold(), self.wh.commits(CHANGING)
         if self.wh.loads_without_summaries() or (loads and (last is None or last.seen < loads[-1])):
             self.refresh_gold()
 
@@ -181,13 +189,7 @@ class Loader:
         plan.use_staged(classified=staged)
         now = F.lit(self.now).cast("timestamp")
         while self.load_commit is None:
-            new_facts = plan.insert_if_absent().select(
-                row_key(F.col("file_id"), F.col("linha_origem")).alias("venda_sk"),
-                *[F.col(c) for c in ("file_id", "origem", "filial", "categoria", "produto", "venda_id_origem",
-                                     "data_venda", "quantidade", "valor_unitario", "valor_total", "linha_origem")],
-                now.alias("ingested_at"),
-            )
-            self.wh.write_part(new_facts.select(*FACTS.fieldNames()), "facts")
+            self.wh.write_part(fact_rows(plan.insert_if_absent(), now), "facts")
 
             new_rejects = plan.rejected_rows().select(
                 row_key(F.lit("quarantine"), F.col("file_id"), F.col("linha_origem")).alias("id"),
@@ -207,8 +209,8 @@ class Loader:
         """Bring the indicators up to the last load and publish the summaries that are due.
 
         The partial sums per (branch, category, product) are kept with each
-        refresh; the next refresh adds only the facts of loads committed since,
-        so its cost follows the new facts, not the whole table.
+        refresh; the next refresh adds only the facts of loads committed since and
+        takes off those withdrawn, so its cost follows the changes, not the whole table.
         """
         gold = None
         while gold is None:
@@ -216,9 +218,10 @@ class Loader:
             if last is None:
                 base = marts.base_aggregate(self.wh.snapshot().facts)
             else:
-                loads = [n for n in self.wh.commits(kinds=["load"]) if n > last.seen]
-                added = marts.base_aggregate(self.wh.read_parts("facts", FACTS, loads))
-                base = marts.merge_bases(self.wh.gold_table("gold_base"), added)
+                changes = [n for n in self.wh.commits(CHANGING) if n > last.seen]
+                added = marts.base_aggregate(self.wh.read_parts("facts", FACTS, changes))
+                withdrawn = marts.base_aggregate(self.wh.read_parts("withdrawn_facts", FACTS, changes))
+                base = marts.merge_bases(self.wh.gold_table("gold_base"), added, marts.negative_base(withdrawn))
             gold = self.publish_gold(base, seen)
         return gold
 

@@ -15,8 +15,10 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ledgerline.operators import marts
+from ledgerline.operators.insights import suggest_products
 from ledgerline.operators.joins import broadcast_if_small
 from ledgerline.operators.versions import sale_versions
+from ledgerline.plans.corrections import recall_replaced, reload_fixed
 from ledgerline.plans.ingest import GOLD, OUTCOMES, SUMMARIES, Loader
 from ledgerline.plans.load import LoadPlan
 from ledgerline.plans.recovery import recover
@@ -203,6 +205,27 @@ def sale_version_history(spark: SparkSession, folder: str) -> DataFrame:
     return spark.read.parquet(history)
 
 
+def recall_replaced_files(spark: SparkSession, folder: str) -> DataFrame:
+    """Load every arrival, then undo the files that their sender has replaced under the same path; per
+    business key that they held, the fact before and after."""
+    t = TableFolder(spark, folder)
+    wh = new_warehouse(spark, folder)
+    Loader(wh, t.landing(), t.catalog()).run()
+    return recall_replaced(wh, t.landing(), t.catalog())
+
+
+def reload_fixed_rejects(spark: SparkSession, folder: str) -> DataFrame:
+    """Load every arrival, accept all suggested products for rejected records and load these again; per
+    record, whether it is stored now."""
+    t = TableFolder(spark, folder)
+    loader = Loader(new_warehouse(spark, folder), t.landing(), t.catalog())
+    loader.run()
+    rejected = loader.plan.classified()
+    fixes = suggest_products(rejected, t.catalog()).select(
+        "sha256", "linha_origem", F.col("produto_sugerido").alias("produto"), F.col("categoria_sugerida").alias("categoria"))
+    return reload_fixed(loader.wh, rejected, fixes, t.catalog())
+
+
 def summary_history(spark: SparkSession, folder: str) -> DataFrame:
     """Load month by month and list every summary that the loads published, newest arrival first."""
     log = load_by_month(spark, folder).table("summaries", SUMMARIES)

@@ -9,7 +9,7 @@ Layout under a root folder (any Hadoop-compatible URI):
 * ``staging/<id>/<name>/``        intermediates written once to cut lineage
 
 The tables are ledger_events, facts, rejects, outcomes, summaries, gold and
-gold_base.  A commit's marker names the attempt whose parts it publishes, so what
+gold_base; withdrawn_facts and withdrawn_rejects hold rows that a correction took back.  A commit's marker names the attempt whose parts it publishes, so what
 a stopped load has left behind never becomes visible.
 
 Loads may overlap.  Each works on the tables as of some commit and then tries to
@@ -177,19 +177,27 @@ class Warehouse:
 
         The ledger is the base ledger overlaid by ledger events, the latest
         event per content winning; facts and rejects are the base rows plus
-        every committed part.
+        every committed part, less what was withdrawn.
         """
         seen = len(self.log())
-        commits = range(1, seen + 1)
         base_ledger = read_table(self.spark, self.base_folder, "file_ledger").withColumn("commit", F.lit(0))
         ledger_all = base_ledger.unionByName(self.numbered_parts("ledger_events", LEDGER, seen))
         cols = LEDGER.fieldNames()
         latest = ledger_all.groupBy("sha256").agg(
             F.max_by(F.struct(*[c for c in cols if c != "sha256"]), F.col("commit")).alias("_row"))
         ledger = latest.select("sha256", "_row.*").select(*cols)
-        facts = read_table(self.spark, self.base_folder, "sale_facts").unionByName(self.read_parts("facts", FACTS, commits))
-        rejects = read_table(self.spark, self.base_folder, "sale_rejects").unionByName(self.read_parts("rejects", REJECTS, commits))
-        return Snapshot(ledger, facts, rejects, seen)
+        return Snapshot(ledger, self._current("sale_facts", "facts", FACTS, seen), self._current("sale_rejects", "rejects", REJECTS, seen), seen)
+
+    def _current(self, base: str, table: str, schema: T.StructType, seen: int) -> DataFrame:
+        """The base rows and those of all commits up to ``seen``, less those that a later commit has withdrawn."""
+        rows, commits = read_table(self.spark, self.base_folder, base), range(1, seen + 1)
+        if not self._parts(f"withdrawn_{table}", commits):
+            return rows.unionByName(self.read_parts(table, schema, commits))
+        record = ["file_id", "linha_origem"]
+        withdrawn = self.numbered_parts(f"withdrawn_{table}", schema, seen).groupBy(*record).agg(F.max("commit").alias("_until"))
+        numbered = rows.withColumn("commit", F.lit(0)).unionByName(self.numbered_parts(table, schema, seen))
+        return (numbered.join(withdrawn, record, "left").where("_until is null or commit >= _until")
+                .select(*schema.fieldNames()))
 
     def table(self, name: str, schema: T.StructType) -> DataFrame:
         """All committed parts of an output table (outcomes, summaries)."""
