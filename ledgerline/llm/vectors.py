@@ -3,7 +3,9 @@
 Filter directions are sums of one code word per block of (randomly turned)
 coordinates.  So a vector's closest directions, among a million per code, are found
 by merging the best few words of each block.  Vectors meet where they lie in the
-cap of the same direction; each such pair is verified once.
+cap of the same direction; each such pair is verified once, in the first cap that it
+shares.  A cap with many vectors is compared in matrix blocks, which return each
+vector's number of links and the group that it reaches, not the pairs.
 """
 
 import numpy as np
@@ -21,6 +23,9 @@ CODE_WORDS = 32
 #: as that allows.  Vectors with a cosine of 0.98 share ten or more of the 24.
 CODES = 3
 CAPS = 8
+#: Caps with more vectors are compared in blocks of about BLOCK vectors.
+FEW = 32
+BLOCK = 1024
 
 
 def _best(scores: np.ndarray, n: int) -> tuple[np.ndarray, np.ndarray]:
@@ -76,6 +81,52 @@ def _close(least: float):
     return run
 
 
+def _groups(linked: np.ndarray) -> np.ndarray:
+    """The first row that each row of a symmetric matrix of links reaches."""
+    first = np.arange(len(linked))
+    waiting = linked.any(axis=1)
+    while waiting.any():
+        start = int(waiting.argmax())
+        reached = np.arange(len(linked)) == start
+        while reached.any():
+            first[reached] = start
+            waiting &= ~reached
+            reached = linked[reached].any(axis=0) & waiting
+    return first
+
+
+def _met_before(cap: int, caps: np.ndarray) -> np.ndarray:
+    """Which pairs of vectors share a cap with a smaller number than ``cap``?"""
+    met = np.zeros((len(caps), len(caps)), bool)
+    row, column = np.nonzero(caps < cap)
+    number = caps[row, column]
+    order = np.argsort(number, kind="stable")
+    for rows in np.split(row[order], np.flatnonzero(np.diff(number[order])) + 1):
+        if len(rows) > 1:
+            met[np.ix_(rows, rows)] = True
+    return met
+
+
+def _compare_blocks(least: float):
+    """Links between two blocks of one cap, or within one: per vector their number, copies included, and its group."""
+    def run(key: tuple[pa.Scalar, ...], table: pa.Table) -> pa.Table:
+        _, cap, left, right = (k.as_py() for k in key)
+        table = table.combine_chunks().sort_by("id")
+        rows = len(table)
+        numbers = lambda name: table[name].combine_chunks().flatten().to_numpy(zero_copy_only=False).reshape(rows, -1)
+        vectors = numbers("embedding").astype(float)
+        vectors /= np.linalg.norm(vectors, axis=1, keepdims=True)
+        linked = (vectors @ vectors.T >= least) & ~_met_before(cap, numbers("caps"))
+        linked |= linked.T
+        np.fill_diagonal(linked, False)
+        if left != right:
+            block = table["block"].to_numpy()
+            linked &= block[:, None] != block
+        ids, some = table["id"].to_numpy(), linked.any(axis=1)
+        return pa.table({"id": ids[some], "others": (linked @ table["copies"].to_numpy())[some], "root": ids[_groups(linked)][some]})
+    return run
+
+
 def link_vectors(vectors: DataFrame, least: float = MIN_COSINE) -> DataFrame:
     """vec_id, n_links, component_id and kept for ``vectors`` (vec_id, embedding, label).
 
@@ -90,16 +141,28 @@ def link_vectors(vectors: DataFrame, least: float = MIN_COSINE) -> DataFrame:
     space = F.xxhash64("label", F.size("embedding"))
     caps = stored(first.select("id", space.alias("space"), "embedding").mapInArrow(_with_caps, "id bigint, space bigint, caps array<int>"))
 
+    copies = first.select("id", "copies")
+    plain = first.select("id", "embedding")
     side = caps.withColumn("cap", F.explode("caps"))
-    met = side.select("space", "cap", F.col("id").alias("a"), F.col("caps").alias("_a")).join(
-        side.select("space", "cap", F.col("id").alias("b"), F.col("caps").alias("_b")), ["space", "cap"])
+    full = stored(side.groupBy("space", "cap").agg(F.count("*").alias("n")).where(F.col("n") > FEW)
+                  .select("space", "cap", F.ceil(F.col("n") / BLOCK).cast("int").alias("blocks")))
+    few = side.join(full, ["space", "cap"], "left_anti")
+    met = few.select("space", "cap", F.col("id").alias("a"), F.col("caps").alias("_a")).join(
+        few.select("space", "cap", F.col("id").alias("b"), F.col("caps").alias("_b")), ["space", "cap"])
     once = met.where((F.col("a") < F.col("b")) & (F.col("cap") == F.array_min(F.array_intersect("_a", "_b")))).select("a", "b")
-    plain = first.select("id", "embedding")
     links = stored(once.join(plain.toDF("a", "x"), "a").join(plain.toDF("b", "y"), "b").mapInArrow(_close(least), "a bigint, b bigint"))
 
-    copies = first.select("id", "copies")
+    # Every block of a cap meets every other and itself once.
+    blocks = side.join(full, ["space", "cap"]).withColumn("block", F.pmod(F.xxhash64("id"), "blocks").cast("int"))
+    pairs = blocks.withColumn("_other", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1))).select(
+        "space", "cap", F.least("block", "_other").alias("left"), F.greatest("block", "_other").alias("right"), "id", "block", "caps")
+    dense = stored(pairs.join(plain, "id").join(copies, "id").groupBy("space", "cap", "left", "right")
+                   .applyInArrow(_compare_blocks(least), "id bigint, others bigint, root bigint"))
+
     ends = links.union(links.select("b", "a")).toDF("id", "other")
-    others = ends.join(copies.toDF("other", "n"), "other").groupBy("id").agg(F.sum("n").alias("others"))
+    counts = ends.join(copies.toDF("other", "others"), "other").select("id", "others").union(dense.select("id", "others"))
+    others = counts.groupBy("id").agg(F.sum("others").alias("others"))
+    links = links.union(dense.where("id <> root").select("id", "root"))
     found = (first.join(others, "id", "left").join(components(links).withColumnRenamed("node", "id"), "id", "left")
              .select(F.col("label").alias("_label"), F.col("embedding").alias("_embedding"),
                      (F.col("copies") - 1 + F.coalesce("others", F.lit(0))).alias("n_links"), F.coalesce("component", "id").alias("component_id"))
