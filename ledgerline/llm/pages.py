@@ -3,10 +3,12 @@
 A small tree builder closes tags that the author left open.  The tree is then
 written as text: hidden parts are left out, blocks stand on lines of their own
 with blank lines around paragraphs, list items have their marks and table
-columns are aligned.
+columns are aligned, each cell with its own paragraphs and lists.
 """
 
 import re
+from bisect import bisect_left
+from collections import Counter
 from html import unescape
 
 import pyarrow as pa
@@ -39,34 +41,58 @@ ATTRIBUTE = re.compile(r"""([^\s/>][^\s/>=]*+)(?:\s*+=\s*+(?:"([^"]*+)"?|'([^']*
 HIDING_HINT = re.compile("hidden|none", re.I)
 HIDING_STYLE = re.compile(r"(?:^|[;/])\s*(?:display\s*:\s*none|visibility\s*:\s*hidden)", re.I)
 SPACE = re.compile(r"[ \t\n\f\r]+")
-#: Elements that lie deeper keep their place but hold nothing, as in browsers.
+#: The contents of elements that lie deeper follow them, as in browsers.
 DEEPEST = 512
-#: Cells wider than this are not padded, so one long cell can't blow up its column.
-WIDEST_PADDED = 60
+#: A wider cell doesn't widen its column; the cells to its right then stand below it, in their own columns.
+WIDEST_COLUMN = 60
+#: Tables nested deeper than this are written without columns, so that their margins can't add up without end.
+NESTED_TABLES = 4
+SPAN = re.compile(r"\s*\+?(\d{1,9})")
 
 
 class Element:
-    __slots__ = ("tag", "hidden", "children")
+    __slots__ = ("tag", "hidden", "children", "columns", "rows")
 
-    def __init__(self, tag: str, hidden: bool = False):
-        self.tag, self.hidden, self.children = tag, hidden, []
+    def __init__(self, tag: str, hidden: bool = False, columns: int = 1, rows: int = 1):
+        self.tag, self.hidden, self.children, self.columns, self.rows = tag, hidden, [], columns, rows
 
 
-def hides(tag: str, attributes: str) -> bool:
-    """Do the attributes, as written in the tag, hide the element?  Of a repeated one the first counts."""
-    if not HIDING_HINT.search(attributes):
-        return False
+def attribute_values(attributes: str) -> dict[str, str]:
+    """Names and values of the attributes as written in a tag.  Of a repeated one the first counts."""
     values = {}
     for name, *value in ATTRIBUTE.findall(attributes):
         values.setdefault(name.lower(), unescape("".join(value)))
+    return values
+
+
+def spans(attributes: str) -> tuple[int, int]:
+    """The columns and rows that a cell takes, with the bounds of browsers; 0 rows are all that follow."""
+    values = attribute_values(attributes) if "span" in attributes.lower() else {}
+    columns, rows = (int(found[1]) if (found := SPAN.match(values.get(name, ""))) else 1 for name in ("colspan", "rowspan"))
+    return min(columns or 1, 1000), min(rows or 65534, 65534)
+
+
+def hides(tag: str, attributes: str) -> bool:
+    """Do the attributes, as written in the tag, hide the element?"""
+    if not HIDING_HINT.search(attributes):
+        return False
+    values = attribute_values(attributes)
     return ("hidden" in values or HIDING_STYLE.search(values.get("style", "")) is not None
             or tag == "input" and values.get("type", "").lower() == "hidden")
 
 
 def parse(html: str) -> Element:
-    """The tree of a page; text is a string among an element's children."""
+    """The tree of a page; text is a string among an element's children.
+
+    A hidden element below the deepest level hides all up to its end tag, or that of
+    an element around it.
+    """
     root = Element("html")
     open_elements, at = [root], 0
+    #: Tags that are open below the deepest level, how often each, and the number of those around the hidden one.
+    below: list[str] = []
+    times: Counter[str] = Counter()
+    hidden_below = None
 
     def close(tags: set[str], bounds: set[str], outermost: bool = False) -> None:
         last = None
@@ -81,6 +107,8 @@ def parse(html: str) -> Element:
             del open_elements[last:]
 
     def add_text(text: str) -> None:
+        if hidden_below is not None:
+            return
         if open_elements[-1].tag == "head" and text.strip():
             open_elements.pop()
         open_elements[-1].children.append(text)
@@ -93,22 +121,41 @@ def parse(html: str) -> Element:
             continue
         tag = found[2].lower()
         if found[1]:
+            if below:
+                if not times[tag] and all(e.tag != tag for e in open_elements):
+                    continue
+                inside = times[tag] > 0
+                while below:
+                    times[last := below.pop()] -= 1
+                    if inside and last == tag:
+                        break
+                if hidden_below is not None and len(below) <= hidden_below:
+                    hidden_below = None
+                if inside:
+                    continue
             close({tag}, CELLS | {"table"} if tag not in CELLS | {"table", "tr", "tbody", "thead", "tfoot", "body", "html"} else {"table"} - {tag})
             continue
-        if open_elements[-1].tag == "head" and tag not in HEAD_PARTS:
-            open_elements.pop()
-        if tag in ENDS_PARAGRAPH:
-            close({"p"}, PARAGRAPH_BOUNDS)
-        if tag in IMPLIED_ENDS:
-            close(*IMPLIED_ENDS[tag], outermost=True)
-        element = Element(tag, tag in UNSEEN or hides(tag, found[3]))
-        open_elements[-1].children.append(element)
+        if not below:
+            if open_elements[-1].tag == "head" and tag not in HEAD_PARTS:
+                open_elements.pop()
+            if tag in ENDS_PARAGRAPH:
+                close({"p"}, PARAGRAPH_BOUNDS)
+            if tag in IMPLIED_ENDS:
+                close(*IMPLIED_ENDS[tag], outermost=True)
+        element = Element(tag, tag in UNSEEN or hides(tag, found[3]), *(spans(found[3]) if tag in CELLS else ()))
+        if hidden_below is None:
+            open_elements[-1].children.append(element)
         if tag in RAW:
             end = re.compile(f"</{tag}[^>]*>?", re.I).search(html, at)
             element.children.append(unescape(html[at:end.start() if end else len(html)]))
             at = end.end() if end else len(html)
         elif tag not in VOID and len(open_elements) < DEEPEST:
             open_elements.append(element)
+        elif tag not in VOID:
+            if element.hidden and hidden_below is None:
+                hidden_below = len(below)
+            below.append(tag)
+            times[tag] += 1
     add_text(unescape(html[at:]))
     return root
 
@@ -175,22 +222,66 @@ def _table_rows(table: Element) -> list[list[Element | str]]:
     return rows
 
 
-def _write_table(table: Element, out: Layout) -> None:
-    rows = [[SPACE.sub(" ", render(cell, in_table=True)) for cell in row] for row in _table_rows(table)]
-    widths = [0] * max(map(len, rows), default=0)
+def _placed(rows: list[list[Element | str]], depth: int) -> list[list[tuple[int, int, list[str]]]]:
+    """First column, column after the last, and lines of each cell.  Cells leave out the columns that one from above takes."""
+    placed, taken = [], {}
     for row in rows:
-        for i, cell in enumerate(row[:-1]):
-            widths[i] = max(widths[i], min(len(cell), WIDEST_PADDED))
+        cells, column = [], 0
+        taken = {start: (end, left - 1) for start, (end, left) in taken.items() if left > 1}
+        from_above = dict(taken)
+        for cell in row:
+            columns, down = (cell.columns, cell.rows) if isinstance(cell, Element) else (1, 1)
+            while column in from_above:
+                column = from_above[column][0]
+            cells.append((column, column + columns, render(cell, depth + 1).split("\n")))
+            if down > 1:
+                taken[column] = (column + columns, down)
+            column += columns
+        placed.append(cells)
+    return placed
+
+
+def _margins(rows: list[list[tuple[int, int, list[str]]]]) -> dict[int, int]:
+    """Where each column in which a cell begins starts in the line."""
+    columns = sorted({first for row in rows for first, _, _ in row})
+    widths = [0] * len(columns)
+    for spanning in (False, True):
+        for row in rows:
+            for first, end, lines in row[:-1]:  # nothing stands to the right of the last
+                left, right = bisect_left(columns, first), bisect_left(columns, end)
+                if (right - left > 1) == spanning:
+                    missing = min(max(map(len, lines)), WIDEST_COLUMN) - sum(widths[left:right]) - 2 * (right - left - 1)
+                    widths[right - 1] += max(0, missing)
+    margins, at = {}, 0
+    for column, width in zip(columns, widths):
+        margins[column] = at
+        at += width + 2 if width else 0
+    return margins
+
+
+def _write_table(table: Element, out: Layout, depth: int) -> None:
+    rows = _placed(_table_rows(table), depth)
+    margins = _margins(rows)
     out.block(2)
     for row in rows:
-        if any(row):
-            out.verbatim("  ".join([cell.ljust(width) for cell, width in zip(row[:-1], widths)] + row[-1:]).rstrip())
+        written = []
+        for i in range(max((len(lines) for _, _, lines in row), default=0)):
+            line = ""
+            for first, _, lines in row:
+                if i < len(lines) and lines[i]:
+                    if line and len(line) + 2 > margins[first]:
+                        written.append(line)
+                        line = ""
+                    line = line.ljust(margins[first]) + lines[i]
+            written.append(line.rstrip())
+        if any(written):
+            out.verbatim(("\n" + out.indent).join(written))
             out.block(1)
     out.block(2)
 
 
-def render(root: Element | str, in_table: bool = False) -> str:
-    """The visible text below ``root``.  Tables inside a table's cell are written without columns."""
+def render(root: Element | str, depth: int = 0) -> str:
+    """The visible text below ``root``, which lies in the cells of ``depth`` tables."""
     out, lists = Layout(), []
     todo: list = [(root, True)]
     preformatted = 0
@@ -215,8 +306,8 @@ def render(root: Element | str, in_table: bool = False) -> str:
         if tag == "br":
             out.block(out.breaks + 1 if out.breaks < 2 else 2)
             continue
-        if tag == "table" and not in_table:
-            _write_table(node, out)
+        if tag == "table" and depth < NESTED_TABLES:
+            _write_table(node, out, depth)
             continue
         if tag in CELLS:
             out.space = not out.breaks
