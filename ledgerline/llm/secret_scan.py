@@ -9,9 +9,12 @@ content.  All work is done by SQL functions.
 from functools import reduce
 from typing import NamedTuple
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from ledgerline.llm.scratch import scratch_folder
+
 
 class Rule(NamedTuple):
     """Matches of ``pattern`` whose ``group`` has at least ``least`` characters."""
@@ -44,6 +47,7 @@ RULES = [
 ]
 BASE_KINDS = ("assign", "access", "hex")
 SPANS = "array<struct<start:int,kind_no:int,end:int,kind:string>>"
+LEDGER = f"blob string, scanned array<string>, spans {SPANS}"
 
 
 def rule_spans(text: Column, rule: Rule, kind_no: int) -> Column:
@@ -90,13 +94,31 @@ def scan_contents(versions: DataFrame, ledger: DataFrame | None = None, rules: l
             .select("blob", "scanned", F.array_sort(reduce(F.concat, found)).alias("spans")))
 
 
+def extend_ledger(versions: DataFrame, path: str, rules: list[Rule] = RULES) -> DataFrame:
+    """The ledger kept at ``path`` after a scan of what it lacks of ``versions`` (text).
+
+    The first scan makes it.  A later one reads only new contents, and old ones under
+    new rule versions.  Two scans at once may both add a content; findings stay right
+    as long as the ledger is read through ``find_secrets``.
+    """
+    kept = versions.sparkSession.read.schema(LEDGER)
+    try:
+        ledger = kept.parquet(path)
+    except AnalysisException as error:
+        if error.getCondition() != "PATH_NOT_FOUND":
+            raise
+        ledger = None
+    scan_contents(versions, ledger, rules).write.mode("append").parquet(path)
+    return kept.parquet(path)
+
+
 def find_secrets(versions: DataFrame, ledger: DataFrame) -> DataFrame:
     """``versions`` with ``spans``: what ``ledger`` has found in each row's content, in order.
 
     Repeated rows each get the spans; a column of that name is replaced.
     """
     found = (ledger.where(F.size("spans") > 0).groupBy(F.col("blob").alias("_blob"))
-             .agg(F.array_sort(F.flatten(F.collect_list("spans"))).alias("spans")))
+             .agg(F.array_sort(F.array_distinct(F.flatten(F.collect_list("spans")))).alias("spans")))
     content = F.sha2(F.coalesce("text", F.lit("")), 256)
     return (versions.drop("spans").withColumn("_content", content).join(found, F.col("_content") == F.col("_blob"), "left")
             .drop("_content", "_blob").withColumn("spans", F.coalesce("spans", F.array().cast(SPANS))))
@@ -107,9 +129,9 @@ def _listed(spans: Column) -> Column:
 
 
 def document_secrets(spark: SparkSession, folder: str) -> DataFrame:
-    """Counts and places of the secrets in every document."""
+    """Counts and places of the secrets in every document, from a new ledger in the shared folder."""
     docs = spark.read.parquet(f"{folder}/documents.parquet").select("doc_id", "text")
-    found = find_secrets(docs, scan_contents(docs))
+    found = find_secrets(docs, extend_ledger(docs, scratch_folder(spark)))
     count = lambda kind: F.size(F.filter("spans", lambda s: s["kind"] == kind)).cast("bigint").alias(f"n_{kind}")
     base = F.filter("spans", lambda s: s["kind"].isin(*BASE_KINDS))
     return found.select("doc_id", *map(count, BASE_KINDS), F.sha2(_listed(base), 256).alias("base_sha256"), _listed(F.col("spans")).alias("spans"))
