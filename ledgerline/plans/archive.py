@@ -10,6 +10,7 @@ harmless.
 import uuid
 
 import pyarrow as pa
+import pyarrow.fs
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -19,36 +20,20 @@ COPY_BYTES = 8 << 20
 RESULT_SCHEMA = "bronze_uri string, sha256 string, size_bytes bigint"
 
 
-def _write_batches(root: str):
-    # Self-contained so that it is shipped to the Python workers by value.
-    def write(batches):
-        import uuid as _uuid
-
-        import pandas as _pd
-        import pyarrow.fs as pafs
-
-        target_root = root
-        if target_root.startswith("file:"):
-            target_root = "/" + target_root[len("file:"):].lstrip("/")
-        if "://" in target_root:
-            fs, base = pafs.FileSystem.from_uri(target_root)
-        else:
-            fs, base = pafs.LocalFileSystem(), target_root
-        for pdf in batches:
-            sizes = []
-            for key, content in zip(pdf["archive_key"], pdf["content"]):
-                target = f"{base.rstrip('/')}/{key}"
-                info = fs.get_file_info(target)
-                if info.type != pafs.FileType.File or info.size != len(content):
-                    fs.create_dir(target.rsplit("/", 1)[0], recursive=True)
-                    tmp = f"{target}.{_uuid.uuid4().hex}.tmp"
-                    with fs.open_output_stream(tmp) as out:
-                        out.write(bytes(content))
-                    fs.move(tmp, target)
-                sizes.append(fs.get_file_info(target).size)
-            yield _pd.DataFrame({
-                "bronze_uri": pdf["bronze_uri"], "sha256": pdf["sha256"], "size_bytes": sizes,
-            })
+def _write_rows(root: str):
+    def write(rows):
+        files, base = filesystem(root)
+        for row in rows:
+            target = f"{base.rstrip('/')}/{row.archive_key}"
+            info = files.get_file_info(target)
+            if info.type != pyarrow.fs.FileType.File or info.size != len(row.content):
+                files.create_dir(target.rsplit("/", 1)[0], recursive=True)
+                draft = f"{target}.{uuid.uuid4().hex}.tmp"
+                with files.open_output_stream(draft) as out:
+                    out.write(row.content)
+                files.move(draft, target)
+                info = files.get_file_info(target)
+            yield row.bronze_uri, row.sha256, info.size
 
     return write
 
@@ -60,8 +45,10 @@ def write_archive(contents: DataFrame, root: str) -> DataFrame:
     ``contents`` has sha256, archive_key, bronze_uri and content.  Repeated rows
     write the same bytes to the same object and count as one.
     """
-    rows = contents.select("sha256", "archive_key", "bronze_uri", "content")
-    written = rows.mapInPandas(_write_batches(root), RESULT_SCHEMA)
+    # Rows of an RDD reach Python a few megabytes at a time.  An Arrow batch would hold
+    # thousands of files, so a worker's memory would grow with them.
+    rows = contents.select("sha256", "archive_key", "bronze_uri", "content").rdd
+    written = contents.sparkSession.createDataFrame(rows.mapPartitions(_write_rows(root)), RESULT_SCHEMA)
     return written.groupBy("bronze_uri", "sha256").agg(F.max("size_bytes").alias("size_bytes"))
 
 
