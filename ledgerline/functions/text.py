@@ -8,16 +8,13 @@ from ledgerline.schemas import UNKNOWN_ORIGIN
 # Characters treated as white space when trimming a cell: ASCII space, tab, LF,
 # VT, FF, CR, the information separators U+001C..U+001F, NEL U+0085, no-break
 # space U+00A0, U+1680, U+2000..U+200A, U+2028, U+2029, U+202F, U+205F, U+3000.
-WHITESPACE_CLASS = (
-    "[\\t\\n\\x0B\\f\\r\\x1C-\\x1F \\x{85}\\x{A0}\\x{1680}\\x{2000}-\\x{200A}"
-    "\\x{2028}\\x{2029}\\x{202F}\\x{205F}\\x{3000}]"
-)
-_STRIP_PATTERN = f"^{WHITESPACE_CLASS}+|{WHITESPACE_CLASS}+\\z"
+WHITESPACE = ("\t\n\x0b\f\r\x1c\x1d\x1e\x1f \x85\xa0\u1680\u2000\u2001\u2002\u2003\u2004\u2005\u2006\u2007\u2008\u2009\u200a"
+              "\u2028\u2029\u202f\u205f\u3000")
 
 
 def strip_unicode(col: Column) -> Column:
     """Remove leading and trailing Unicode white space; inner text is untouched."""
-    return F.regexp_replace(col, _STRIP_PATTERN, "")
+    return F.btrim(col, F.lit(WHITESPACE))
 
 
 def clean_cell(col: Column) -> Column:

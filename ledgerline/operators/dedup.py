@@ -6,9 +6,10 @@ path, sha256) wins.  The winner of every key is found with one partial
 aggregate (hot keys combine map-side), then joined back to the valid rows.
 """
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from ledgerline.operators.joins import MAX_FILE_LIST_BYTES, is_small
 from ledgerline.schemas import DROP_ALREADY_STORED, DROP_EARLIER_FILE
 
 KEY = ["origem", "venda_id_origem"]
@@ -40,3 +41,19 @@ def with_drop_reason(valid: DataFrame, stored_keys: DataFrame, order=ARRIVED) ->
         .when(F.col("_winner") != _claim(order), F.lit(DROP_EARLIER_FILE))
     )
     return joined.withColumn("motivo_descarte", reason).drop("_winner")
+
+
+def with_drop_reason_by_file(valid: DataFrame, files: DataFrame, stored_keys: DataFrame, order=ARRIVED) -> DataFrame:
+    """As ``with_drop_reason``, for records whose files are listed in ``files`` (sha256, file_id and the columns of ``order``).
+
+    While keys are compared, a record names its file by time and place among the files of
+    that time, not by path, hash and id, which take more than its cells.  ``order`` ends
+    with path and sha256.  A list too large to be sent to every task is not used.
+    """
+    *time, path, sha256 = order
+    place = F.row_number().over(Window.partitionBy(*time).orderBy(path, sha256))
+    listed = files.select("sha256", F.struct(*time, place.alias("place")).alias("_file"), "file_id", *time, path)
+    if not is_small(listed, MAX_FILE_LIST_BYTES):
+        return with_drop_reason(valid, stored_keys, order)
+    short = valid.drop("file_id", *time, path).join(F.broadcast(listed.select("sha256", "_file")), "sha256").drop("sha256")
+    return with_drop_reason(short, stored_keys, ["_file"]).join(F.broadcast(listed), "_file").drop("_file")

@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ledgerline.operators import dedup, validation
-from ledgerline.operators.joins import broadcast_if_small, spread_files
+from ledgerline.operators.joins import MAX_FILE_LIST_BYTES, broadcast_if_small, deal_files
 from ledgerline.plans.ingest import DECIDING, Loader, fact_rows
 from ledgerline.plans.load import RECORD_KEYS, typed_valid
 from ledgerline.plans.recovery import FINISHED, finished_contents
@@ -54,9 +54,10 @@ def recall_replaced(wh: Warehouse, landing: DataFrame, catalog: DataFrame) -> Da
         facts = tables.facts.groupBy("file_id").agg(F.count("*").alias("_facts"))
         others = (loaded.join(recalled, "sha256", "left_anti").join(gone.select("origem").distinct(), "origem", "left_semi")
                   .join(facts, "file_id", "left").where(F.col("linhas_validas") > F.coalesce("_facts", F.lit(0))))
-        keys = broadcast_if_small(wh.write_staging(others.select(*RECORD_KEYS, "carga"), "heirs"))
+        heirs = wh.write_staging(others.select(*RECORD_KEYS, "carga", "size_bytes"), "heirs")
+        keys = broadcast_if_small(heirs.drop("size_bytes"), MAX_FILE_LIST_BYTES)
         files = landing.select("path", "modification_time", "content").join(keys, ["path", "modification_time"])
-        files = spread_files(files.where(F.sha2("content", 256) == F.col("sha256")), "path", "modification_time")
+        files = deal_files(files.where(F.sha2("content", 256) == F.col("sha256")), heirs)
         records = validation.classify(parse_records(files, keep=(*RECORD_KEYS, "carga")), catalog, arrival_keys=("sha256",))
         valid = typed_valid(records.where("not _copia"), "carga").join(gone.select(*dedup.KEY), dedup.KEY, "left_semi")
         valid = wh.write_staging(valid, "inheritable")

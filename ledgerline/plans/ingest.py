@@ -184,9 +184,7 @@ class Loader:
         only what is new is worked out again.
         """
         plan = self.plan
-        staged = self.wh.write_staging(plan.classified(), "classified")
-        plan.release_classified()
-        plan.use_staged(classified=staged)
+        plan.use_staged(classified=self.wh.write_staging(plan.classified_once(), "classified"))
         now = F.lit(self.now).cast("timestamp")
         while self.load_commit is None:
             self.wh.write_part(fact_rows(plan.insert_if_absent(), now), "facts")

@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 
 from ledgerline.functions.text import base_name, origin_from_name
 from ledgerline.operators import dedup, files, marts, validation
-from ledgerline.operators.joins import broadcast_if_small, spread_files
+from ledgerline.operators.joins import MAX_FILE_LIST_BYTES, broadcast_if_small, deal_files, spread_files
 from ledgerline.schemas import (
     DECISION_DUPLICATE,
     LEDGER,
@@ -99,6 +99,7 @@ class LoadPlan:
     def __init__(self, landing: DataFrame, ledger: DataFrame, facts: DataFrame,
                  catalog: DataFrame, options: LoadOptions = None):
         self.options = options or LoadOptions()
+        self.arrived = landing
         landing = spread_files(landing, "path", "modification_time")
         self.landing = landing
         self.ledger = ledger
@@ -143,10 +144,11 @@ class LoadPlan:
 
     # -- files ---------------------------------------------------------------
 
-    def processed_content(self) -> DataFrame:
+    def processed_content(self, landing: DataFrame = None) -> DataFrame:
         """Landing rows of the processed arrivals, with their bytes."""
-        keys = broadcast_if_small(self.processed.select("path", "modification_time", "sha256", "file_id", "origem", "original_name"))
-        joined = self.landing.select("path", "modification_time", "content").join(
+        keys = broadcast_if_small(self.processed.select("path", "modification_time", "sha256", "file_id", "origem", "original_name"),
+                                  MAX_FILE_LIST_BYTES)
+        joined = (self.landing if landing is None else landing).select("path", "modification_time", "content").join(
             keys, ["path", "modification_time"]
         )
         # A path re-sent at the same instant with other bytes must not borrow them.
@@ -168,7 +170,14 @@ class LoadPlan:
 
     def records(self) -> DataFrame:
         """Raw records of the processed arrivals, with RECORD_KEYS."""
-        return parse_records(self.processed_content(), keep=RECORD_KEYS)
+        return parse_records(deal_files(self.processed_content(self.arrived), self.processed), keep=RECORD_KEYS)
+
+    def classified_once(self) -> DataFrame:
+        """As ``classified``, but worked out again at each use."""
+        classified = validation.classify(self.records(), self.catalog, arrival_keys=("sha256",))
+        # Exact copies of one landing row yield identical records; keep one.
+        payload = F.when(F.col("motivo").isNotNull(), validation.reject_payload()).alias("payload_raw")
+        return classified.where(~F.col("_copia")).select(*CLASSIFIED_COLUMNS, payload)
 
     def classified(self) -> DataFrame:
         """Classified records of the processed arrivals, one row per (sha256, record)."""
@@ -176,12 +185,9 @@ class LoadPlan:
             if self._renewed:
                 return self._classified.join(self.processed.select("sha256"), "sha256", "left_semi")
             return self._classified
-        classified = validation.classify(self.records(), self.catalog, arrival_keys=("sha256",))
-        # Exact copies of one landing row yield identical records; keep one.
         # Every result of the load reads these rows, so only the columns they
         # need are kept (spilling to disk if needed) instead of parsing twice.
-        narrow = classified.where(~F.col("_copia")).select(*CLASSIFIED_COLUMNS, validation.reject_payload().alias("payload_raw"))
-        self._classified = narrow.persist()
+        self._classified = self.classified_once().persist()
         return self._classified
 
     def released_with(self, result: DataFrame) -> DataFrame:
@@ -207,7 +213,7 @@ class LoadPlan:
         return c.select("sha256", "linha_origem", "file_id", "payload_raw", "motivo", "detalhe")
 
     def _valid_with_drop_reason(self) -> DataFrame:
-        return dedup.with_drop_reason(self.valid_sales(), self.facts)
+        return dedup.with_drop_reason_by_file(self.valid_sales(), self.processed, self.facts)
 
     def cross_file_drops(self) -> DataFrame:
         d = self._valid_with_drop_reason().where(F.col("motivo_descarte").isNotNull())

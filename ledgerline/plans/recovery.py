@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from ledgerline.functions.ids import row_key
 from ledgerline.operators import dedup, validation
-from ledgerline.operators.joins import broadcast_if_small
+from ledgerline.operators.joins import MAX_FILE_LIST_BYTES, broadcast_if_small, deal_files
 from ledgerline.plans.ingest import OUTCOMES, Loader
 from ledgerline.plans.load import CLASSIFIED_COLUMNS, RECORD_KEYS, typed_valid
 from ledgerline.plans.objects import write_base
@@ -40,7 +40,7 @@ def finished_contents(wh: Warehouse) -> DataFrame:
     done = wh.snapshot().ledger.where(F.col("status") == STATUS_DONE)
     here = F.col("_arrival").isNotNull()
     return done.join(arrivals, "sha256", "left").select(
-        "sha256", "file_id", "linhas_validas", "linhas_rejeitadas",
+        "sha256", "file_id", "size_bytes", "linhas_validas", "linhas_rejeitadas",
         F.when(here, F.regexp_extract("bronze_uri", "/origem=([^/]*)/", 1)).otherwise(F.col("origem")).alias("origem"),
         F.coalesce("_arrival.carga", F.lit(0)).alias("carga"),
         F.coalesce("_arrival.modification_time", "received_at").alias("modification_time"),
@@ -57,12 +57,12 @@ def recover(wh: Warehouse, archived: DataFrame, catalog: DataFrame, root: str) -
     """
     spark = wh.spark
     finished = wh.write_staging(finished_contents(wh), "finished")
-    keys = broadcast_if_small(finished.select(*RECORD_KEYS, "carga"))
+    keys = broadcast_if_small(finished.select(*RECORD_KEYS, "carga"), MAX_FILE_LIST_BYTES)
     copies = wh.write_staging(archived.select("content", F.sha2("content", 256).alias("sha256")).join(keys, "sha256"), "copies")
-    records = validation.classify(parse_records(copies, keep=(*RECORD_KEYS, "carga")), catalog, arrival_keys=("sha256",))
+    records = validation.classify(parse_records(deal_files(copies, finished), keep=(*RECORD_KEYS, "carga")), catalog, arrival_keys=("sha256",))
     # Of several objects with the same bytes one counts.
     classified = wh.write_staging(records.where("not _copia").select(
-        *CLASSIFIED_COLUMNS, "carga", validation.reject_payload().alias("payload_raw")), "classified")
+        *CLASSIFIED_COLUMNS, "carga", F.when(F.col("motivo").isNotNull(), validation.reject_payload()).alias("payload_raw")), "classified")
 
     counts = classified.groupBy("sha256").agg(F.count_if(F.col("motivo").isNull()).alias("_valid"), F.count_if(F.col("motivo").isNotNull()).alias("_rejected"))
     served = copies.select("sha256", F.lit(True).alias("_served")).distinct()
@@ -83,7 +83,7 @@ def recover(wh: Warehouse, archived: DataFrame, catalog: DataFrame, root: str) -
 
     valid = typed_valid(classified, "carga")
     nothing = spark.createDataFrame([], "origem string, venda_id_origem string")
-    kept = dedup.with_drop_reason(valid, nothing, FINISHED).where("motivo_descarte is null")
+    kept = dedup.with_drop_reason_by_file(valid, finished, nothing, FINISHED).where("motivo_descarte is null")
     new.write_part(kept.select("*", row_key(F.col("file_id"), F.col("linha_origem")).alias("venda_sk"), F.current_timestamp().alias("ingested_at"))
                    .select(*FACTS.fieldNames()), "facts")
     rejected = classified.where("motivo is not null").select(

@@ -1,11 +1,21 @@
 """What a load moves between tasks and holds in Python; results are tested elsewhere."""
 
 import re
+from datetime import datetime
 
 import psutil
 from pyspark.sql import functions as F
 
+from compare import spark_rows
+from ledgerline.operators import dedup
 from ledgerline.plans.archive import write_archive
+from ledgerline.plans.load import LoadPlan
+from ledgerline.sources.tables import TableFolder
+
+
+def exchanges(df):
+    """The exchanges of a physical plan, as text."""
+    return re.findall(r"Exchange [^\n]*", df._jdf.queryExecution().executedPlan().toString())
 
 
 def python_peaks():
@@ -33,3 +43,28 @@ def test_archive_writer_holds_few_files(spark, tmp_path):
     written = write_archive(files(200), str(tmp_path / "many")).collect()
     assert len(written) == 200 and {r["size_bytes"] for r in written} == {1 << 20}
     assert max(python_peaks()) < before + 60
+
+
+def test_records_stay_with_their_file(spark, sf001):
+    t = TableFolder(spark, sf001)
+    plan = LoadPlan(t.landing(), t.ledger(), t.facts(), t.catalog())
+    moved = exchanges(plan.classified_once())
+    plan.release()
+    assert any("hashpartitioning(sha256" in e for e in moved)
+    assert not any("c_venda_id_origem" in e for e in moved)
+
+
+def test_keys_are_compared_without_file_names(spark):
+    noon, one = datetime(2026, 9, 1, 12), datetime(2026, 9, 1, 13)
+    # Two files of one time, a later one, and one without a time.
+    listed = [("s1", "f1", noon, "b"), ("s2", "f2", noon, "a"), ("s3", "f3", one, "a"), ("s4", "f4", None, "c")]
+    files = spark.createDataFrame(listed, "sha256 string, file_id string, modification_time timestamp, path string")
+    sales = spark.createDataFrame([(s, n, "SP01", f"v{v}") for s, n, v in [
+        ("s1", 2, 1), ("s2", 2, 1), ("s3", 2, 1), ("s1", 3, 2), ("s3", 3, 2), ("s4", 2, 2), ("s4", 3, 3), ("s3", 4, 4), ("s3", 5, 5)]],
+        "sha256 string, linha_origem int, origem string, venda_id_origem string")
+    valid = sales.join(files, "sha256")
+    stored = spark.createDataFrame([("SP01", "v4"), ("RJ01", "v5")], "origem string, venda_id_origem string")
+    short = dedup.with_drop_reason_by_file(valid, files, stored)
+    columns = sorted(valid.columns) + ["motivo_descarte"]
+    assert spark_rows(short.select(columns)) == spark_rows(dedup.with_drop_reason(valid, stored).select(columns))
+    assert short.count() == 9
