@@ -93,7 +93,7 @@ def _rule_reason() -> Column:
     )
 
 
-def classify(records: DataFrame, catalog: DataFrame, arrival_keys=("path", "modification_time")) -> DataFrame:
+def classify(records: DataFrame, catalog: DataFrame, arrival_keys=("path", "modification_time"), tasks: int = None) -> DataFrame:
     """Apply the six ordered rules to raw records.
 
     ``records`` holds the raw cells, ``linha_origem``, ``origem`` and the
@@ -102,7 +102,8 @@ def classify(records: DataFrame, catalog: DataFrame, arrival_keys=("path", "modi
     ``detalhe``.  In-file duplicates are found with a window per
     (arrival, origem, id); such a group never spans more than one file.
     ``_copia`` marks a record identical to the previous one of its window
-    (an exact copy of a landing row read twice).
+    (an exact copy of a landing row read twice).  ``tasks`` says into how many
+    tasks the records are dealt for it; by default that is left to Spark.
     """
     typed = with_catalog(_typed(records), catalog)
     ruled = typed.withColumn("_rule", _rule_reason())
@@ -110,7 +111,12 @@ def classify(records: DataFrame, catalog: DataFrame, arrival_keys=("path", "modi
     # One window spec (partition and order) serves both the first valid row of
     # each key and the detection of exact copies of a record, so there is a
     # single shuffle and a single sort.
-    by_key = Window.partitionBy(*arrival_keys, "origem", "c_venda_id_origem").orderBy("linha_origem")
+    # Records without an id repeat none, so each is a group of its own, however many a file has.
+    ruled = ruled.withColumn("_sem_id", F.when(F.col("c_venda_id_origem") == "", F.col("linha_origem")))
+    keys = [*arrival_keys, "origem", "c_venda_id_origem", "_sem_id"]
+    if tasks:
+        ruled = ruled.repartition(tasks, *keys)
+    by_key = Window.partitionBy(*keys).orderBy("linha_origem")
     whole = by_key.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
     first_valid = F.min(F.when(passing, F.col("linha_origem"))).over(whole)
     with_first = ruled.withColumns({
@@ -122,4 +128,4 @@ def classify(records: DataFrame, catalog: DataFrame, arrival_keys=("path", "modi
         "*",
         F.when(is_dup, F.lit(REASON_IN_FILE_DUPLICATE)).otherwise(F.col("_rule.m")).alias("motivo"),
         F.when(is_dup, F.col("c_venda_id_origem")).otherwise(F.col("_rule.d")).alias("detalhe"),
-    ).drop("_rule")
+    ).drop("_rule", "_sem_id")

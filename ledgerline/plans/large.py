@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ledgerline.functions.text import base_name, origin_from_name
+from ledgerline.operators.joins import PARSED_BYTES
 from ledgerline.plans.archive import copy_to_archive
 from ledgerline.plans.ingest import Loader
 from ledgerline.plans.load import RECORD_KEYS, LoadPlan
@@ -27,6 +28,10 @@ class LargeFilePlan(LoadPlan):
     def content_to_archive(self) -> DataFrame:
         return self.archive_paths().join(self.processed_files().select("sha256", "location"), "sha256")
 
+    def record_tasks(self) -> int:
+        size = self.processed.agg(F.sum("size_bytes")).first()[0] or 0
+        return max(self.arrived.sparkSession.sparkContext.defaultParallelism, size // PARSED_BYTES + 1)
+
     def records(self) -> DataFrame:
         return parse_large_files(self.processed_files(), RECORD_KEYS)
 

@@ -172,9 +172,13 @@ class LoadPlan:
         """Raw records of the processed arrivals, with RECORD_KEYS."""
         return parse_records(deal_files(self.processed_content(self.arrived), self.processed), keep=RECORD_KEYS)
 
+    def record_tasks(self) -> Optional[int]:
+        """Into how many tasks records are dealt by id, if they have to be; those of a usual file stay together."""
+        return None
+
     def classified_once(self) -> DataFrame:
         """As ``classified``, but worked out again at each use."""
-        classified = validation.classify(self.records(), self.catalog, arrival_keys=("sha256",))
+        classified = validation.classify(self.records(), self.catalog, arrival_keys=("sha256",), tasks=self.record_tasks())
         # Exact copies of one landing row yield identical records; keep one.
         payload = F.when(F.col("motivo").isNotNull(), validation.reject_payload()).alias("payload_raw")
         return classified.where(~F.col("_copia")).select(*CLASSIFIED_COLUMNS, payload)

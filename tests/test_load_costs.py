@@ -7,9 +7,10 @@ import psutil
 from pyspark.sql import functions as F
 
 from compare import spark_rows
-from ledgerline.operators import dedup
+from ledgerline.operators import dedup, validation
 from ledgerline.plans.archive import write_archive
 from ledgerline.plans.load import LoadPlan
+from ledgerline.schemas import SALE_FIELDS
 from ledgerline.sources.tables import TableFolder
 
 
@@ -68,3 +69,14 @@ def test_keys_are_compared_without_file_names(spark):
     columns = sorted(valid.columns) + ["motivo_descarte"]
     assert spark_rows(short.select(columns)) == spark_rows(dedup.with_drop_reason(valid, stored).select(columns))
     assert short.count() == 9
+
+
+def test_records_without_an_id_are_dealt_out(spark):
+    catalog = spark.createDataFrame([("Caneta", "Papelaria")], "produto string, categoria string")
+    cells = {name: F.lit("") for name in SALE_FIELDS}
+    records = spark.range(2, 1002).select(F.lit("s1").alias("sha256"), F.lit("SP01").alias("origem"), F.col("id").cast("int").alias("linha_origem"),
+                                          *[cell.alias(name) for name, cell in cells.items()])
+    classified = validation.classify(records, catalog, arrival_keys=("sha256",), tasks=8)
+    sizes = classified.groupBy(F.spark_partition_id()).count().collect()
+    assert len(sizes) == 8 and max(r["count"] for r in sizes) < 250
+    assert {r["motivo"] for r in classified.select("motivo").distinct().collect()} == {"venda_id_origem_ausente"}
