@@ -44,7 +44,9 @@ def unquote(cell: Column) -> Column:
 
 def split_cells(record: Column) -> Column:
     """Array of the raw (still quoted) cells of one record."""
-    return F.regexp_extract_all(F.concat(F.lit(","), record), F.lit(CELL_PATTERN), 1)
+    quoted = F.regexp_extract_all(F.concat(F.lit(","), record), F.lit(CELL_PATTERN), 1)
+    # Without quotes every comma separates cells, and a plain split takes less time.
+    return F.when(F.contains(record, F.lit('"')), quoted).otherwise(F.split(record, ",", -1))
 
 
 def file_text(content: Column) -> Column:
