@@ -126,9 +126,10 @@ class Loader:
 
     def refresh_gold_if_behind(self) -> None:
         """Refresh the indicators, and publish the summaries, of loads that stopped before it."""
-        last, loads = self.wh.last_gold(), self.wh.commits(CHANGING)
-        if self.wh.loads_without_summaries() or (loads and (last is None or last.seen < loads[-1])):
-            self.refresh_gold()
+        with self.wh.turn():
+            last, loads = self.wh.last_gold(), self.wh.commits(CHANGING)
+            if self.wh.loads_without_summaries() or (loads and (last is None or last.seen < loads[-1])):
+                self.refresh_gold()
 
     def prepare(self) -> LoadPlan:
         self.wh.begin()
@@ -141,6 +142,7 @@ class Loader:
         )
         snap = self.wh.snapshot()
         self.plan = self.plan_type(self.landing, snap.ledger, snap.facts, self.catalog, options)
+        self.plan.stage = lambda df: self.wh.write_staging(df, "intermediate")
         self._decided(snap)
         return self.plan
 
@@ -154,6 +156,11 @@ class Loader:
         self.plan.renew(snap.ledger, snap.facts)
         self._decided(snap)
 
+    def decide_again_if_overtaken(self, kinds) -> None:
+        """Take into account commits of these kinds now, instead of when this load tries to commit."""
+        if any(n > self.seen for n in self.wh.commits(kinds)):
+            self.decide_again()
+
     def register(self) -> None:
         """Append 'processando' ledger rows for contents never registered."""
         plan = self.plan
@@ -180,27 +187,30 @@ class Loader:
     def load(self) -> None:
         """Write facts, quarantine rows, closed ledger rows and outcomes; commit.
 
-        The records are parsed and classified once.  If another load commits first,
-        only what is new is worked out again.
+        The records are parsed and classified once, while other loads do the same.  If
+        another load commits first, only what is new is worked out again.
         """
         plan = self.plan
+        self.decide_again_if_overtaken(CHANGING)
         plan.use_staged(classified=self.wh.write_staging(plan.classified_once(), "classified"))
-        now = F.lit(self.now).cast("timestamp")
-        while self.load_commit is None:
-            self.wh.write_part(fact_rows(plan.insert_if_absent(), now), "facts")
-
-            new_rejects = plan.rejected_rows().select(
-                row_key(F.lit("quarantine"), F.col("file_id"), F.col("linha_origem")).alias("id"),
-                "file_id", "linha_origem", "payload_raw", "motivo", "detalhe", now.alias("rejected_at"),
-            )
-            self.wh.write_part(new_rejects.select(*REJECTS.fieldNames()), "rejects")
-
-            closed = plan.ledger_after().join(plan.processed.select("sha256"), "sha256", "left_semi")
-            self.wh.write_part(closed.select(*LEDGER.fieldNames()), "ledger_events")
-            self.wh.write_part(plan.outcomes().select(*OUTCOMES.fieldNames()), "outcomes")
-            self.load_commit = self.wh.commit("load", self.seen, DECIDING, epoch=self.epoch)
-            if self.load_commit is None:
-                self.decide_again()
+        with self.wh.turn():
+            self.decide_again_if_overtaken(DECIDING)
+            now = F.lit(self.now).cast("timestamp")
+            while self.load_commit is None:
+                self.wh.write_part(fact_rows(plan.insert_if_absent(), now), "facts")
+
+                new_rejects = plan.rejected_rows().select(
+                    row_key(F.lit("quarantine"), F.col("file_id"), F.col("linha_origem")).alias("id"),
+                    "file_id", "linha_origem", "payload_raw", "motivo", "detalhe", now.alias("rejected_at"),
+                )
+                self.wh.write_part(new_rejects.select(*REJECTS.fieldNames()), "rejects")
+
+                closed = plan.ledger_after().join(plan.processed.select("sha256"), "sha256", "left_semi")
+                self.wh.write_part(closed.select(*LEDGER.fieldNames()), "ledger_events")
+                self.wh.write_part(plan.outcomes().select(*OUTCOMES.fieldNames()), "outcomes")
+                self.load_commit = self.wh.commit("load", self.seen, DECIDING, epoch=self.epoch)
+                if self.load_commit is None:
+                    self.decide_again()
         plan.release()
 
     def refresh_gold(self) -> DataFrame:

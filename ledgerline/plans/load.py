@@ -116,6 +116,8 @@ class LoadPlan:
         self.fingerprints = fp.drop("utf8_ok")
         self._classified = None
         self._renewed = False
+        #: Writes an intermediate and reads it back, in a load that writes.
+        self.stage = None
         self._decide(files.file_decisions(fp, ledger))
 
     def fingerprint(self, landing: DataFrame) -> DataFrame:
@@ -124,6 +126,7 @@ class LoadPlan:
 
     def _decide(self, decisions: DataFrame) -> None:
         self.decisions = decisions
+        self._left = None
         self.processed = files.processed_arrivals(decisions)
         if self.options.origem is not None:
             self.processed = self.processed.withColumn("origem", F.lit(self.options.origem))
@@ -139,7 +142,7 @@ class LoadPlan:
         if decisions is not None:
             self._decide(decisions)
         if classified is not None:
-            self._classified = classified
+            self._classified, self._renewed = classified, False
         return self
 
     # -- files ---------------------------------------------------------------
@@ -187,7 +190,9 @@ class LoadPlan:
         """Classified records of the processed arrivals, one row per (sha256, record)."""
         if self._classified is not None:
             if self._renewed:
-                return self._classified.join(self.processed.select("sha256"), "sha256", "left_semi")
+                if self._left is None:
+                    self._left = broadcast_if_small(self.processed.select("sha256"), MAX_FILE_LIST_BYTES)
+                return self._classified.join(self._left, "sha256", "left_semi")
             return self._classified
         # Every result of the load reads these rows, so only the columns they
         # need are kept (spilling to disk if needed) instead of parsing twice.
@@ -217,7 +222,7 @@ class LoadPlan:
         return c.select("sha256", "linha_origem", "file_id", "payload_raw", "motivo", "detalhe")
 
     def _valid_with_drop_reason(self) -> DataFrame:
-        return dedup.with_drop_reason_by_file(self.valid_sales(), self.processed, self.facts)
+        return dedup.with_drop_reason_by_file(self.valid_sales(), self.processed, self.facts, stage=self.stage)
 
     def cross_file_drops(self) -> DataFrame:
         d = self._valid_with_drop_reason().where(F.col("motivo_descarte").isNotNull())

@@ -83,7 +83,7 @@ def recover(wh: Warehouse, archived: DataFrame, catalog: DataFrame, root: str) -
 
     valid = typed_valid(classified, "carga")
     nothing = spark.createDataFrame([], "origem string, venda_id_origem string")
-    kept = dedup.with_drop_reason_by_file(valid, finished, nothing, FINISHED).where("motivo_descarte is null")
+    kept = dedup.with_drop_reason_by_file(valid, finished, nothing, FINISHED, lambda df: wh.write_staging(df, "intermediate")).where("motivo_descarte is null")
     new.write_part(kept.select("*", row_key(F.col("file_id"), F.col("linha_origem")).alias("venda_sk"), F.current_timestamp().alias("ingested_at"))
                    .select(*FACTS.fieldNames()), "facts")
     rejected = classified.where("motivo is not null").select(

@@ -15,11 +15,14 @@ a stopped load has left behind never becomes visible.
 Loads may overlap.  Each works on the tables as of some commit and then tries to
 publish the next one.  Of several writers only one gets a number.  The others see
 what it has changed: if that bears on their own results, they make these again
-from the new tables, else they take the next number.
+from the new tables, else they take the next number.  Writers in one process take
+turns for this last part, so that they rarely make results in vain.
 """
 
 import json
+import threading
 import uuid
+from collections import defaultdict
 from dataclasses import dataclass, field
 from datetime import datetime, timezone
 from typing import List, Optional
@@ -60,6 +63,10 @@ class Snapshot:
     seen: int
 
 
+#: By root folder, what the writers of this process hold while it is their turn.
+_TURNS = defaultdict(threading.RLock)
+
+
 class Warehouse:
     """Reader and writer of the loader's tables under ``root``; one object for each load at a time."""
 
@@ -97,6 +104,10 @@ class Warehouse:
         self.attempt = uuid.uuid4().hex
         self._written: List[str] = []
 
+    def turn(self) -> threading.RLock:
+        """To be held (``with``) while a commit's results are made; other processes don't see it."""
+        return _TURNS[self.root]
+
     def log(self) -> List[Commit]:
         """All commits; number N stands at N - 1.  Reads only the markers that are new."""
         while (text := self.markers.read(f"{len(self._log) + 1:010d}.json")) is not None:

@@ -1,6 +1,7 @@
 """What a load moves between tasks and holds in Python; results are tested elsewhere."""
 
 import re
+from concurrent.futures import ThreadPoolExecutor
 from datetime import datetime
 
 import psutil
@@ -10,6 +11,7 @@ from compare import spark_rows
 from ledgerline.operators import dedup, validation
 from ledgerline.plans.archive import write_archive
 from ledgerline.plans.load import LoadPlan
+from ledgerline.plans.warehouse import Warehouse
 from ledgerline.schemas import SALE_FIELDS
 from ledgerline.sources.tables import TableFolder
 
@@ -71,6 +73,24 @@ def test_keys_are_compared_without_file_names(spark):
     assert short.count() == 9
 
 
+def test_valid_rows_stay_where_few_keys_are_contested(spark):
+    noon, one = datetime(2026, 9, 1, 12), datetime(2026, 9, 1, 13)
+    valid = spark.createDataFrame(
+        [("s1", noon, "b", "SP01", f"v{n}") for n in (1, 2, 3)] + [("s2", one, "a", "SP01", f"v{n}") for n in (1, 4, 5)] + [("s3", None, "c", None, "v1")],
+        "sha256 string, modification_time timestamp, path string, origem string, venda_id_origem string")
+    stored = spark.createDataFrame([("SP01", "v3"), ("SP01", "v4"), ("SP01", "v9")], "origem string, venda_id_origem string")
+    staged = []
+
+    def stage(df):
+        staged.append(df.collect())
+        return spark.createDataFrame(staged[-1], df.schema)
+
+    decided = dedup.with_drop_reason(valid, stored, stage=stage)
+    assert spark_rows(decided) == spark_rows(dedup.with_drop_reason(valid, stored))
+    assert sorted(r["venda_id_origem"] for r in staged[0]) == ["v1", "v3", "v4"]
+    assert not any("hashpartitioning" in e for e in exchanges(decided))
+
+
 def test_records_without_an_id_are_dealt_out(spark):
     catalog = spark.createDataFrame([("Caneta", "Papelaria")], "produto string, categoria string")
     cells = {name: F.lit("") for name in SALE_FIELDS}
@@ -80,3 +100,18 @@ def test_records_without_an_id_are_dealt_out(spark):
     sizes = classified.groupBy(F.spark_partition_id()).count().collect()
     assert len(sizes) == 8 and max(r["count"] for r in sizes) < 250
     assert {r["motivo"] for r in classified.select("motivo").distinct().collect()} == {"venda_id_origem_ausente"}
+
+
+def test_writers_of_one_warehouse_take_turns(spark, sf001, tmp_path):
+    first, second, other = (Warehouse(spark, str(tmp_path / name), sf001) for name in ("one", "one", "two"))
+
+    def is_free(warehouse):
+        free = warehouse.turn().acquire(blocking=False)
+        if free:
+            warehouse.turn().release()
+        return free
+
+    with ThreadPoolExecutor(1) as thread:
+        with first.turn():
+            assert [thread.submit(is_free, w).result() for w in (second, other)] == [False, True]
+        assert thread.submit(is_free, second).result()
