@@ -43,12 +43,21 @@ def reject_payload() -> Column:
     return F.concat_ws(",", *[F.coalesce(F.col(f), F.lit("")) for f in SALE_FIELDS])
 
 
+def _compiled_apart(column: Column) -> Column:
+    """``column``, from a projection that Spark compiles by itself.
+
+    Spark joins the projections of a stage into one method, and the JVM only interprets a method as
+    long as that of all typing and rules.  A projection with a lambda is not joined to others.
+    """
+    return F.get(F.transform(F.array(column), lambda value: value), F.lit(0))
+
+
 def _typed(records: DataFrame) -> DataFrame:
     """Add cleaned cells (prefix c_) and typed values to raw records."""
     df = records.withColumns({f"c_{f}": clean_cell(F.col(f)) for f in SALE_FIELDS})
     exact = parsing.exact_price(F.col("c_valor_unitario"))
     return df.withColumns({
-        "t_data_venda": parsing.sale_date(F.col("c_data_venda")),
+        "t_data_venda": _compiled_apart(parsing.sale_date(F.col("c_data_venda"))),
         "t_quantidade": parsing.quantity(F.col("c_quantidade")),
         "t_preco_exato": exact,
         "t_valor_unitario": parsing.stored_price(F.col("c_valor_unitario")),
@@ -106,7 +115,7 @@ def classify(records: DataFrame, catalog: DataFrame, arrival_keys=("path", "modi
     tasks the records are dealt for it; by default that is left to Spark.
     """
     typed = with_catalog(_typed(records), catalog)
-    ruled = typed.withColumn("_rule", _rule_reason())
+    ruled = typed.withColumn("_rule", _compiled_apart(_rule_reason()))
     passing = F.col("_rule").isNull()
     # One window spec (partition and order) serves both the first valid row of
     # each key and the detection of exact copies of a record, so there is a

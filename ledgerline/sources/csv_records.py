@@ -43,10 +43,10 @@ def unquote(cell: Column) -> Column:
 
 
 def split_cells(record: Column) -> Column:
-    """Array of the raw (still quoted) cells of one record."""
+    """Array of the cells of one record, as written but without their quotes."""
     quoted = F.regexp_extract_all(F.concat(F.lit(","), record), F.lit(CELL_PATTERN), 1)
     # Without quotes every comma separates cells, and a plain split takes less time.
-    return F.when(F.contains(record, F.lit('"')), quoted).otherwise(F.split(record, ",", -1))
+    return F.when(F.contains(record, F.lit('"')), F.transform(quoted, unquote)).otherwise(F.split(record, ",", -1))
 
 
 def file_text(content: Column) -> Column:
@@ -64,11 +64,6 @@ def split_records(text: Column) -> Column:
     return F.filter(F.regexp_extract_all(text, F.lit(RECORD_PATTERN), 1), lambda r: r != "")
 
 
-def header_names(record: Column) -> Column:
-    """The cells of a header record."""
-    return F.transform(split_cells(record), unquote)
-
-
 def parse_records(files: DataFrame, keep=("path", "modification_time"), content="content") -> DataFrame:
     """One row per data record of every file with valid UTF-8 content.
 
@@ -78,7 +73,7 @@ def parse_records(files: DataFrame, keep=("path", "modification_time"), content=
     """
     # The records are bound to a name inside the generator, so a file is split once.
     parts = F.transform(F.array(split_records(file_text(F.col(content)))), lambda records: F.struct(
-        header_names(F.get(records, 0)).alias("_header"),
+        split_cells(F.get(records, 0)).alias("_header"),
         F.slice(records, 2, F.greatest(F.size(records) - 1, F.lit(0))).alias("_data"),
         F.lit(2).alias("_first")))
     return bind_records(files.where(is_utf8(F.col(content))).select(*keep, F.inline(parts)), keep)
@@ -106,5 +101,5 @@ def bind_records(parts: DataFrame, keep) -> DataFrame:
     fields = []
     for name in SALE_FIELDS:
         raw = F.get(F.col("_cells"), F.col(f"_pos_{name}") - 1)
-        fields.append(F.nullif(unquote(raw), F.lit("")).alias(name))
+        fields.append(F.nullif(raw, F.lit("")).alias(name))
     return cells.select(*keep, "linha_origem", *fields)

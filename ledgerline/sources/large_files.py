@@ -18,7 +18,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from ledgerline.sources.csv_records import bind_records, header_names, split_records
+from ledgerline.sources.csv_records import bind_records, split_cells, split_records
 from ledgerline.sources.objects import filesystem
 
 CHUNK_BYTES = 32 << 20
@@ -189,7 +189,7 @@ def parse_large_files(files: DataFrame, keep: tuple[str, ...], chunk_bytes: int
     pieces = placed.repartition(tasks, "location", "chunk").mapInArrow(_read_pieces(chunk_bytes), "location string, first bigint, text string")
     records = pieces.select("location", "first", split_records(F.col("text")).alias("_data"))
     headers = (records.where((F.col("first") == 1) & (F.size("_data") > 0)).select("location", F.col("_data")[0].alias("_first_record"))
-               .select("location", header_names(F.col("_first_record")).alias("_header")))
+               .select("location", split_cells(F.col("_first_record")).alias("_header")))
     # One header for each file, and few files are this large.
     joined = records.join(F.broadcast(headers), "location").join(F.broadcast(valid.select("location", *keep)), "location")
     body = F.when(F.col("first") == 1, F.slice("_data", 2, F.greatest(F.size("_data") - 1, F.lit(0)))).otherwise(F.col("_data"))

@@ -13,6 +13,7 @@ from ledgerline.plans.archive import write_archive
 from ledgerline.plans.load import LoadPlan
 from ledgerline.plans.warehouse import Warehouse
 from ledgerline.schemas import SALE_FIELDS
+from ledgerline.sources.csv_records import parse_records
 from ledgerline.sources.tables import TableFolder
 
 
@@ -57,6 +58,20 @@ def test_records_stay_with_their_file(spark, sf001):
     assert not any("c_venda_id_origem" in e for e in moved)
 
 
+def test_typing_and_rules_are_compiled(spark, sf001):
+    """The JVM compiles no method of more than 8000 bytes; it interprets those, which takes much longer."""
+    t = TableFolder(spark, sf001)
+    adaptive = spark.conf.get("spark.sql.adaptive.enabled")
+    # Adaptive plans generate their code only while they run.
+    spark.conf.set("spark.sql.adaptive.enabled", "false")
+    try:
+        stages = validation.classify(parse_records(t.landing()).withColumn("origem", F.lit("SP01")), t.catalog())._jdf.queryExecution().debug().codegenToSeq()
+        sizes = [stages.apply(n)._3().maxMethodCodeSize() for n in range(stages.size())]
+    finally:
+        spark.conf.set("spark.sql.adaptive.enabled", adaptive)
+    assert sizes and max(sizes) <= 8000
+
+
 def test_keys_are_compared_without_file_names(spark):
     noon, one = datetime(2026, 9, 1, 12), datetime(2026, 9, 1, 13)
     # Two files of one time, a later one, and one without a time.
