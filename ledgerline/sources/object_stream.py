@@ -15,12 +15,12 @@ from dataclasses import dataclass
 import pyarrow.fs
 from pyspark.sql.datasource import DataSource, DataSourceStreamReader, InputPartition
 
-from ledgerline.sources.objects import ARRIVALS, BATCH_BYTES, filesystem, read_objects
+from ledgerline.sources.objects import ARRIVALS, filesystem, read_objects
 
 FORMAT = "landed_objects"
 #: A task takes at most this many objects, and stops earlier when they hold this many bytes.
 OBJECTS_OF_TASK = 10_000
-BYTES_OF_TASK = 4 * BATCH_BYTES
+BYTES_OF_TASK = 128 << 20
 
 
 @dataclass

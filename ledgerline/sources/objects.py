@@ -14,7 +14,7 @@ ARRIVALS = "path string, modification_time timestamp, length bigint, content bin
 #: Folders are listed by separate tasks down to this depth; the tasks below it list whole trees.
 LISTED_LEVELS = 3
 #: Objects of one result batch take about this many bytes, or one object.
-BATCH_BYTES = 32 << 20
+BATCH_BYTES = 4 << 20
 
 
 def filesystem(root: str) -> tuple[pyarrow.fs.FileSystem, str]:

@@ -14,6 +14,7 @@ from ledgerline.plans.load import LoadPlan
 from ledgerline.plans.warehouse import Warehouse
 from ledgerline.schemas import SALE_FIELDS
 from ledgerline.sources.csv_records import parse_records
+from ledgerline.sources.objects import read_objects
 from ledgerline.sources.tables import TableFolder
 
 
@@ -49,6 +50,15 @@ def test_archive_writer_holds_few_files(spark, tmp_path):
     assert max(python_peaks()) < before + 60
 
 
+def test_objects_are_read_a_few_megabytes_at_a_time(tmp_path):
+    for n in range(12):
+        (tmp_path / f"{n}.csv").write_bytes(b"x" * (1 << 20))
+    entries = [{"path": str(tmp_path / f"{n}.csv"), "modified_ns": 0} for n in range(12)]
+    batches = list(read_objects(str(tmp_path), "s3a://", entries))
+    assert sum(b.num_rows for b in batches) == 12
+    assert max(b.nbytes for b in batches) < 6 << 20
+
+
 def test_records_stay_with_their_file(spark, sf001):
     t = TableFolder(spark, sf001)
     plan = LoadPlan(t.landing(), t.ledger(), t.facts(), t.catalog())
